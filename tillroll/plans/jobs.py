@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, rfm
+from tillroll.operators import cleaning, inventory, lookups, reports, rfm, timeseries
+from tillroll.sources import saved
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import stack_sources
 
@@ -133,3 +134,217 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_churn_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_churn_matrix(read_table(spark, data_dir, "customer_scores"))
+
+
+# --- time series -------------------------------------------------------------
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_sales(clean_transactions(spark, data_dir))
+
+
+def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.weekly_sales(clean_transactions(spark, data_dir))
+
+
+def sku_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.sku_daily_sales(clean_transactions(spark, data_dir), top_n=50)
+
+
+def country_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_sales(clean_transactions(spark, data_dir), by=["Country"])
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.calendar_features(daily_sales(spark, data_dir).select("ds"))
+
+
+def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.enriched_daily(clean_transactions(spark, data_dir))
+
+
+def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_sales_summary(daily_sales(spark, data_dir))
+
+
+def _saved_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.saved_actuals(read_table(spark, data_dir, "forecast_rows"))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _saved_actuals(spark, data_dir).select("series", "ds", "y_actual")
+    return timeseries.lag_features(rows, target="y_actual", keys=["series"])
+
+
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _saved_actuals(spark, data_dir).select("series", "ds", "y_actual")
+    return timeseries.rolling_features(rows, target="y_actual", keys=["series"]).drop("y_actual")
+
+
+def fill_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.fill_daily_gaps(_saved_actuals(spark, data_dir), keys=["series"])
+
+
+# --- inventory -----------------------------------------------------------------
+
+
+def sku_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.sku_demand_stats(clean_transactions(spark, data_dir))
+
+
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.reorder_points(sku_demand_stats(spark, data_dir)).select(
+        "StockCode", "safety_stock", "lead_time_demand", "reorder_point"
+    )
+
+
+def inventory_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_risk_tiers(sku_demand_stats(spark, data_dir)).select(
+        "StockCode", "avg_daily_demand", "risk_tier"
+    )
+
+
+def approx_demand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.approx_demand_tiers(sku_demand_stats(spark, data_dir))
+
+
+def sku_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.sku_metadata(clean_transactions(spark, data_dir))
+
+
+def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_table(clean_transactions(spark, data_dir))
+
+
+def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sku_inventory")
+
+
+def inventory_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_tier_summary(_inventory(spark, data_dir))
+
+
+# --- reports -------------------------------------------------------------------
+
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "customer_scores")
+
+
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overview_kpis(clean_transactions(spark, data_dir))
+
+
+def approx_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_overview_kpis(clean_transactions(spark, data_dir))
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.filter_options(
+        clean_transactions(spark, data_dir), _customers(spark, data_dir), _inventory(spark, data_dir)
+    )
+
+
+def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_kpis(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_revenue(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_countries(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_weekday(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def seasonality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seasonality_pivot(reports.filter_sales(clean_transactions(spark, data_dir)))
+
+
+def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_preview(clean_transactions(spark, data_dir))
+
+
+def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_kpis(_customers(spark, data_dir))
+
+
+def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_sample(_customers(spark, data_dir))
+
+
+def churn_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_histogram(_customers(spark, data_dir))
+
+
+def rfm_total_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_total_histogram(_customers(spark, data_dir))
+
+
+def top_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_churn_risk(_customers(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_summary(_customers(spark, data_dir))
+
+
+def forecast_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.forecast_kpis(read_table(spark, data_dir, "forecast_rows"))
+
+
+def weekly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_actuals(read_table(spark, data_dir, "forecast_rows"))
+
+
+def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.inventory_kpis(_inventory(spark, data_dir))
+
+
+def demand_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.demand_without_outliers(_inventory(spark, data_dir))
+
+
+def top_high_risk_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_high_risk_skus(_inventory(spark, data_dir))
+
+
+def inventory_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.inventory_listing(_inventory(spark, data_dir))
+
+
+# --- lookups -------------------------------------------------------------------
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.forecast_horizon(read_table(spark, data_dir, "forecast_rows"), days=30)
+
+
+def list_segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.list_segment_customers(_customers(spark, data_dir))
+
+
+def inventory_risk_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.inventory_risk_query(_inventory(spark, data_dir))
+
+
+def load_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The richest saved customer table of the folder (scored, clustered or plain)."""
+    import os
+
+    return saved.load_customer_table(
+        spark,
+        [
+            os.path.join(data_dir, "customer_scores.parquet"),
+            os.path.join(data_dir, "rfm_clustered.parquet"),
+            os.path.join(data_dir, "rfm.parquet"),
+        ],
+    )
