@@ -88,3 +88,52 @@ def ranks_by_columns(
         *[F.max(F.when(F.col("_m") == i, F.col("_w"))).alias(prefix + m) for i, m in enumerate(metrics)]
     )
     return df.join(folded, key)
+
+
+def running_totals(
+    df: DataFrame,
+    group: str,
+    order: str,
+    sums: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Per ``group``, inclusive running sums of ``sums`` in ``order``, and the next ``order`` value.
+
+    ``order`` must be unique within a group.  Adds ``cum_<c>`` for each summed
+    column and ``next_<order>`` (null on a group's last row).  The table is
+    range-partitioned on (group, order): running sums restart at each range
+    and are shifted by the totals of earlier ranges of the same group (a table
+    of at most ranges × groups rows, broadcast), so no group is ever gathered
+    into one task however many rows it has.
+    """
+    n = partitions or _target_partitions(df)
+    ranged = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    local = Window.partitionBy("_range", group).orderBy(order)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumns(
+        {f"_loc_{c}": F.sum(c).over(upto) for c in sums}
+        | {"_next_loc": F.lead(order).over(local)}
+    )
+    per_range = ranged.groupBy("_range", group).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in sums], F.min(order).alias("_first")
+    )
+    earlier = Window.partitionBy(group).orderBy("_range")
+    shifts = per_range.select(
+        "_range",
+        group,
+        *[
+            F.coalesce(
+                F.sum(f"_tot_{c}").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias(f"_off_{c}")
+            for c in sums
+        ],
+        F.lead("_first").over(earlier).alias("_next_first"),
+    )
+    joined = with_local.join(F.broadcast(shifts), ["_range", group])
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums],
+        F.coalesce(F.col("_next_loc"), F.col("_next_first")).alias(f"next_{order}"),
+    )

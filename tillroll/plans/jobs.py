@@ -11,7 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, inventory, lookups, reports, rfm, timeseries
+from pyspark.sql import functions as F
+
+from tillroll.functions.exprs import round_half_even
+from tillroll.operators import (
+    cleaning,
+    inventory,
+    lookups,
+    metrics,
+    monitoring,
+    reports,
+    rfm,
+    timeseries,
+    tracking,
+)
 from tillroll.sources import saved
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import stack_sources
@@ -348,3 +361,140 @@ def load_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
             os.path.join(data_dir, "rfm.parquet"),
         ],
     )
+
+
+# --- model quality and monitoring ------------------------------------------------
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_auc(_customers(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.classification_report(_customers(spark, data_dir))
+
+
+def mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_table(spark, data_dir, "forecast_rows")
+    actual = timeseries.saved_actuals(rows)
+    per = metrics.mape(actual, "y_actual", "yhat", by=["series"])
+    every = rows.select("series").distinct()
+    return every.join(per, "series", "left").select(
+        "series", "mape", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    )
+
+
+def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.cluster_features(_customers(spark, data_dir)).select("CustomerID", *metrics.Z_COLUMNS)
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = metrics.cluster_features(_customers(spark, data_dir))
+    return metrics.silhouette(feats, "Cluster", sample_size=3000).select(
+        round_half_even("silhouette", 4).alias("silhouette")
+    )
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.label_clusters(_customers(spark, data_dir))
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.cluster_summary(_customers(spark, data_dir))
+
+
+def reference_current_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.reference_current_split(_customers(spark, data_dir)).select(
+        "CustomerID", "Recency", "Frequency", "Monetary", "Churned", "ChurnProb", "side"
+    )
+
+
+def monitored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.monitored_columns_table(_customers(spark, data_dir))
+
+
+def _split(spark: SparkSession, data_dir: str):
+    customers = _customers(spark, data_dir)
+    cols = [c for c, _ in monitoring.monitored_columns(customers)]
+    return monitoring.reference_current_split(customers), cols
+
+
+def data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, cols = _split(spark, data_dir)
+    return monitoring.data_drift(split, cols)
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, cols = _split(spark, data_dir)
+    return monitoring.data_quality_profile(split, cols)
+
+
+def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, cols = _split(spark, data_dir)
+    return monitoring.target_drift(split, cols)
+
+
+def classification_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, _ = _split(spark, data_dir)
+    return monitoring.classification_performance(split)
+
+
+def drift_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monitoring tables stacked as (table, column, side, statistic, flag) rows."""
+    tables = monitoring.drift_report(_customers(spark, data_dir))
+    drift = tables["data_drift"].select(
+        F.lit("data_drift").alias("table"), "column", F.lit(None).cast("string").alias("side"),
+        F.col("method").alias("measure"), F.col("statistic").alias("value"), F.col("drifted").alias("flag"),
+    )
+    quality = tables["data_quality"].select(
+        F.lit("data_quality").alias("table"), "column", "side", F.lit("mean").alias("measure"),
+        F.col("mean").alias("value"), F.lit(None).cast("boolean").alias("flag"),
+    )
+    target = tables["target_drift"].select(
+        F.lit("target_drift").alias("table"), "column", "side",
+        F.when(F.col("side").isNull(), "drift").otherwise("corr").alias("measure"),
+        F.coalesce("statistic", "corr").alias("value"), F.col("drifted").alias("flag"),
+    )
+    perf = tables["classification_performance"].select(
+        F.lit("classification_performance").alias("table"), F.lit("ChurnProb").alias("column"), "side",
+        F.lit("f1").alias("measure"), F.col("f1").alias("value"), F.lit(None).cast("boolean").alias("flag"),
+    )
+    return drift.unionByName(quality).unionByName(target).unionByName(perf)
+
+
+def tracked_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.tracked_auc(_customers(spark, data_dir))
+
+
+def tracked_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.tracked_mape(read_table(spark, data_dir, "forecast_rows"))
+
+
+def tracked_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.tracked_silhouette(_customers(spark, data_dir))
+
+
+def metric_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.metric_targets(saved.flatten_metric_runs(read_table(spark, data_dir, "metric_runs")))
+
+
+# Run label of the metrics computed by the ready-made tracking jobs.
+TRACKING_RUN = "2024-07-01T00:00:00"
+
+
+def performance_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.performance_tracking(
+        _customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"),
+        read_table(spark, data_dir, "metric_runs"), TRACKING_RUN,
+    )
+
+
+def metrics_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this run's computed metrics to a copy of the history and read it back."""
+    from tillroll.sources.tables import fresh_folder
+
+    history = fresh_folder(spark, "metric-history")
+    read_table(spark, data_dir, "metric_runs").write.mode("overwrite").parquet(history)
+    new = tracking.current_metrics(_customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"))
+    saved.append_metric_run(saved.metric_run(spark, TRACKING_RUN, new), history)
+    return saved.read_metric_history(spark, history)
