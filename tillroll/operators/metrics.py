@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import ship_package
+
 from tillroll.functions.ranking import running_totals
 
 
@@ -176,6 +178,7 @@ def silhouette(
     materialised as a Spark row.
     """
     spark = features.sparkSession
+    ship_package(spark)
     cols = [F.col(c).cast("double").alias(c) for c in Z_COLUMNS]
     keyed = features.select(
         *cols, F.col(cluster).alias("_cluster"),

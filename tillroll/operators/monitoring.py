@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.ranking import global_row_number, running_totals
 from tillroll.operators.metrics import performance_by_side
+from tillroll.session import ship_package
 
 # Columns never watched for drift: labels, cluster ids and the three scores.
 EXCLUDED_COLUMNS = ["Churned", "ChurnLabel", "Cluster", "R_Score", "F_Score", "M_Score"]
@@ -230,6 +231,7 @@ def drift_decisions(stats: DataFrame, binary_columns: list[str] = ()) -> DataFra
 
 def data_drift(split: DataFrame, columns: list[str]) -> DataFrame:
     """Per monitored column: method, statistic, drift flag, drifted share and data-set flag."""
+    ship_package(split.sparkSession)
     decided = drift_decisions(drift_statistics(long_values(split, columns)))
     share = decided.agg(F.avg(F.col("drifted").cast("double")).alias("share"))
     return decided.crossJoin(F.broadcast(share)).select(
@@ -269,6 +271,7 @@ def target_drift(split: DataFrame, columns: list[str], label: str = "Churned") -
     label_long = split.select(
         F.lit(label).alias("column"), "side", F.col(label).cast("double").alias("value")
     ).filter(F.col("value").isNotNull())
+    ship_package(split.sparkSession)
     decided = drift_decisions(drift_statistics(label_long), [label])
     label_row = decided.select(
         "column", F.lit(None).cast("string").alias("side"), "statistic", "drifted",

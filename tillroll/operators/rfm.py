@@ -193,14 +193,17 @@ def customer_features(clean: DataFrame) -> DataFrame:
     return per_customer.join(country, "CustomerID", "left")
 
 
+RFM_TABLE_COLUMNS = [
+    "CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score", "RFM_Score",
+    "RFM_Total", "Segment",
+]
+
+
 def rfm_table(clean: DataFrame, snapshot=None) -> DataFrame:
     """Rank-scheme customer table: metrics, quintile scores and nine segments."""
     m = rfm_metrics(clean, snapshot)
     scored = rfm_scores(m)
-    return rfm_segments(scored).select(
-        "CustomerID", "Recency", "Frequency", "Monetary", "R_Score", "F_Score", "M_Score",
-        "RFM_Score", "RFM_Total", "Segment",
-    )
+    return rfm_segments(scored).select(*RFM_TABLE_COLUMNS)
 
 
 def rfm_table_by_value(clean: DataFrame, snapshot=None) -> DataFrame:

@@ -11,11 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import round_half_even
 from tillroll.operators import (
+    attributions,
+    churn,
     cleaning,
+    clustering,
     inventory,
     lookups,
     metrics,
@@ -25,7 +33,8 @@ from tillroll.operators import (
     timeseries,
     tracking,
 )
-from tillroll.sources import saved
+from tillroll.sources import models, saved
+from tillroll.sources.tables import cut_lineage
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import stack_sources
 
@@ -351,8 +360,6 @@ def inventory_risk_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The richest saved customer table of the folder (scored, clustered or plain)."""
-    import os
-
     return saved.load_customer_table(
         spark,
         [
@@ -498,3 +505,110 @@ def metrics_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     new = tracking.current_metrics(_customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"))
     saved.append_metric_run(saved.metric_run(spark, TRACKING_RUN, new), history)
     return saved.read_metric_history(spark, history)
+
+
+# --- clustering and churn models -------------------------------------------------
+
+
+def _scores_signature(spark: SparkSession, data_dir: str) -> tuple:
+    return models.input_signature(spark, [os.path.join(data_dir, "customer_scores.parquet")])
+
+
+def _kmeans_model(spark: SparkSession, data_dir: str, vectors: DataFrame, k: int = clustering.K):
+    path = models.model_path(spark, "kmeans", _scores_signature(spark, data_dir), k, clustering.STARTS,
+                             clustering.SEED)
+    return models.load_or_fit(
+        spark, path, lambda: clustering.fit_kmeans(vectors, k), KMeansModel.load
+    )
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = metrics.cluster_features(_customers(spark, data_dir))
+    vectors = clustering.feature_vectors(feats).persist()
+    model = _kmeans_model(spark, data_dir, vectors)
+    return model.transform(vectors).select("CustomerID", F.col("prediction").cast("int").alias("Cluster"))
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.kmeans_sweep(metrics.cluster_features(_customers(spark, data_dir)))
+
+
+def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, _ = clustering.segment_customers(rfm.rfm_table(clean_transactions(spark, data_dir)))
+    return table
+
+
+def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_labels(_customers(spark, data_dir)).select("CustomerID", "Recency", "churned")
+
+
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_features(_customers(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = churn.stratified_split(churn.churn_features(_customers(spark, data_dir)))
+    return rows.select("CustomerID", F.col("label").alias("Churned"), "split")
+
+
+def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.stratified_split(churn.churn_features(_customers(spark, data_dir)))
+
+
+def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, _, _ = churn.train_logistic(_split_features(spark, data_dir))
+    return scored.select("CustomerID", "split", "prob")
+
+
+def _churn_trees(spark: SparkSession, data_dir: str):
+    """The boosted-tree churn model of the saved customer table (trained once, then reused)."""
+    rows = _split_features(spark, data_dir)
+    path = models.model_path(spark, "churn-trees", _scores_signature(spark, data_dir), churn.TREES,
+                             churn.DEPTH, churn.SEED)
+
+    def fit():
+        return churn.train_boosted_trees(rows)[1]
+
+    model = models.load_or_fit(spark, path, fit, GBTClassificationModel.load)
+    return rows, model, path
+
+
+def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, model, _ = _churn_trees(spark, data_dir)
+    assembled = churn._assemble(rows, churn.FEATURES)
+    return model.transform(assembled).select(
+        "CustomerID", "split", vector_to_array("probability")[1].alias("prob")
+    )
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model, _ = _churn_trees(spark, data_dir)
+    return churn.score_customers(_customers(spark, data_dir), model)
+
+
+def churn_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _, path = _churn_trees(spark, data_dir)
+    trees, weights = attributions.load_trees(spark, path)
+    return attributions.attributions(rows, churn.FEATURES, trees, weights)
+
+
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attributions.feature_importance(churn_attributions(spark, data_dir))
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label customers of the line tables, train both learners, score every customer."""
+    table = rfm.rfm_table(clean_transactions(spark, data_dir)).withColumn(
+        "Churned", (F.col("Recency") >= churn.CHURN_THRESHOLD_DAYS).cast("int")
+    )
+    table = cut_lineage(table)
+    split_rows = churn.stratified_split(churn.churn_features(table))
+    sig = models.input_signature(
+        spark, [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES]
+    )
+    path = models.model_path(spark, "churn-model-trees", sig, churn.TREES, churn.DEPTH, churn.SEED)
+    model = models.load_or_fit(
+        spark, path, lambda: churn.train_boosted_trees(split_rows)[1], GBTClassificationModel.load
+    )
+    scored = churn.score_customers(table, model)
+    return scored.select(*rfm.RFM_TABLE_COLUMNS, "Churned", "ChurnProb", "ChurnLabel")
