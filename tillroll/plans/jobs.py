@@ -24,6 +24,7 @@ from tillroll.operators import (
     churn,
     cleaning,
     clustering,
+    forecasting,
     inventory,
     lookups,
     metrics,
@@ -612,3 +613,51 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = churn.score_customers(table, model)
     return scored.select(*rfm.RFM_TABLE_COLUMNS, "Churned", "ChurnProb", "ChurnLabel")
+
+
+# --- forecasting -------------------------------------------------------------------
+
+
+def _filled_saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.fill_daily_gaps(_saved_actuals(spark, data_dir), keys=["series"])
+
+
+def _model_rows(fits: DataFrame) -> DataFrame:
+    rows = fits.filter(F.col("kind").isin("fitted", "forecast")).select(
+        "series", "ds", "yhat", "yhat_lower", "yhat_upper", "kind"
+    )
+    failed = fits.filter((F.col("kind") == "model") & (F.col("model_type") == "failed")).select(
+        "series", "ds", "yhat", "yhat_lower", "yhat_upper", F.lit("failed").alias("kind")
+    )
+    return rows.unionByName(failed)
+
+
+def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="seasonal"))
+
+
+def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_rows(forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="arima"))
+
+
+def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    fits = forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="fallback")
+    return forecasting.model_summary(fits)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total daily revenue: actual days, then 90 forecast days (seasonal model, else ARIMA)."""
+    daily = timeseries.daily_sales(clean_transactions(spark, data_dir)).withColumn("series", F.lit("TOTAL"))
+    daily = cut_lineage(daily.select("series", "ds", "y"))
+    filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
+    fits = forecasting.forecast_series(filled, mode="fallback")
+    return forecasting.published_forecast(daily, fits).drop("series")
+
+
+def sku_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 top-revenue products, one model each, spread across the cluster."""
+    daily = timeseries.sku_daily_sales(clean_transactions(spark, data_dir), top_n=50)
+    daily = cut_lineage(daily.select(F.col("StockCode").alias("series"), "ds", "y"))
+    filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
+    fits = forecasting.forecast_series(filled, mode="fallback")
+    return forecasting.published_forecast(daily, fits).withColumnRenamed("series", "StockCode")
