@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 import os
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ from tillroll.operators import (
     timeseries,
     tracking,
 )
+from tillroll.plans import pipeline
 from tillroll.sources import models, saved
-from tillroll.sources.tables import cut_lineage
+from tillroll.sources.tables import cut_lineage, fresh_folder
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import stack_sources
 
@@ -499,8 +501,6 @@ def performance_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append this run's computed metrics to a copy of the history and read it back."""
-    from tillroll.sources.tables import fresh_folder
-
     history = fresh_folder(spark, "metric-history")
     read_table(spark, data_dir, "metric_runs").write.mode("overwrite").parquet(history)
     new = tracking.current_metrics(_customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"))
@@ -661,3 +661,59 @@ def sku_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
     fits = forecasting.forecast_series(filled, mode="fallback")
     return forecasting.published_forecast(daily, fits).withColumnRenamed("series", "StockCode")
+
+
+# --- saved tables, models and the full refresh ---------------------------------------
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the saved customer table as headed CSV and read it back with its schema."""
+    folder = fresh_folder(spark, "customer-csv")
+    return saved.csv_round_trip(_customers(spark, data_dir), folder)
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and reload the scaler, clustering, churn and forecast models, then score with them."""
+    customers = _customers(spark, data_dir)
+    folder = fresh_folder(spark, "models")
+    feats = metrics.cluster_features(customers)
+    vectors = clustering.feature_vectors(feats).persist()
+    clustering.fit_kmeans(vectors).write().overwrite().save(os.path.join(folder, "kmeans"))
+    rows, trees, _ = _churn_trees(spark, data_dir)
+    trees.write().overwrite().save(os.path.join(folder, "churn_trees"))
+    _, scaler, logistic = churn.train_logistic(rows)
+    scaler.write().overwrite().save(os.path.join(folder, "churn_scaler"))
+    logistic.write().overwrite().save(os.path.join(folder, "churn_logistic"))
+    fits = forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="fallback")
+    fits.filter(F.col("kind") == "model").write.mode("overwrite").parquet(os.path.join(folder, "forecast_models"))
+
+    kmeans = KMeansModel.load(os.path.join(folder, "kmeans"))
+    loaded_trees = GBTClassificationModel.load(os.path.join(folder, "churn_trees"))
+    loaded_scaler = StandardScalerModel.load(os.path.join(folder, "churn_scaler"))
+    loaded_lr = LogisticRegressionModel.load(os.path.join(folder, "churn_logistic"))
+    clustered = kmeans.transform(vectors).select(
+        "CustomerID", F.col("prediction").cast("int").alias("Cluster"), F.monotonically_increasing_id().alias("_r")
+    )
+    assembled = churn._assemble(rows, churn.FEATURES)
+    tree_prob = loaded_trees.transform(assembled).select(
+        "CustomerID", vector_to_array("probability")[1].alias("ChurnProb")
+    )
+    lr_prob = loaded_lr.transform(loaded_scaler.transform(assembled)).select(
+        "CustomerID", vector_to_array("probability")[1].alias("BaselineProb")
+    )
+    scores = tree_prob.groupBy("CustomerID").agg(F.max("ChurnProb").alias("ChurnProb")).join(
+        lr_prob.groupBy("CustomerID").agg(F.max("BaselineProb").alias("BaselineProb")), "CustomerID"
+    )
+    models_used = spark.read.parquet(os.path.join(folder, "forecast_models")).agg(
+        F.count(F.lit(1)).alias("forecast_models")
+    )
+    return (
+        clustered.groupBy("CustomerID").agg(F.min("Cluster").alias("Cluster"))
+        .join(scores, "CustomerID", "left")
+        .crossJoin(models_used)
+    )
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage from ingest to inventory into a fresh output folder."""
+    return pipeline.nightly_refresh(spark, data_dir, fresh_folder(spark, "refresh"))
