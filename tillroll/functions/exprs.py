@@ -10,13 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as the cleaning rules understand it: spaces, tabs, line breaks.
-_EDGE_SPACE = r"^[\s]+|[\s]+$"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # A decimal number as typed in a workbook cell: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.  Words, commas,
 # NaN, inf and blanks do not match.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A decimal number with a whole value written without exponent: '6', '-6', '6.0'.
+WHOLE_TEXT = r"^[+-]?[0-9]+([.]0*)?$"
+
 # The two timestamp layouts found in the sales sheets.
 ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 US_STAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
@@ -28,8 +31,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding spaces, tabs and line breaks (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove surrounding spaces, tabs and line breaks (plain ``trim`` keeps tabs)."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def round_half_even(c: str | Column, places: int = 2) -> Column:
@@ -54,9 +57,13 @@ def parse_decimal(c: str | Column) -> Column:
 
 
 def parse_whole(c: str | Column) -> Column:
-    """Text that reads as a decimal number with a whole value becomes a bigint."""
-    d = parse_decimal(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
+    """Text that reads as a whole number ('6', '-6', '6.0') becomes a bigint, else null.
+
+    One regular-expression test, then the digits before the point are cast;
+    values beyond the bigint range give null.
+    """
+    t = strip_ws(c)
+    return F.when(t.rlike(WHOLE_TEXT), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
@@ -64,8 +71,7 @@ def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
-            y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
-            s.cast("int"),
+            y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("int")
         ),
     )
 
@@ -73,22 +79,34 @@ def _stamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -
 def parse_invoice_time(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm`` as a zone-less timestamp.
 
-    Built from the matched parts with ``try_make_timestamp_ntz`` so that the
-    session time zone never shifts a wall-clock time (a parse through a zoned
-    timestamp moves times inside a daylight-saving gap).  Impossible dates and
-    any other text give null.
+    Each layout is recognised with one regular-expression test; the parts are
+    then cut out with plain substring functions and assembled with
+    ``try_make_timestamp_ntz``, so the session time zone never shifts a
+    wall-clock time (a parse through a zoned timestamp moves times inside a
+    daylight-saving gap).  Impossible dates and any other text give null.
     """
     t = col_of(c)
-    iso = _stamp(*[F.regexp_extract(t, ISO_STAMP, i) for i in range(1, 7)])
-    us_parts = [F.regexp_extract(t, US_STAMP, i) for i in range(1, 6)]
-    us = _stamp(us_parts[2], us_parts[0], us_parts[1], us_parts[3], us_parts[4], F.lit("0"))
+    iso = _stamp(
+        F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2),
+        F.substring(t, 12, 2), F.substring(t, 15, 2), F.substring(t, 18, 2),
+    )
+    day_part = F.substring_index(t, " ", 1)
+    time_part = F.substring_index(t, " ", -1)
+    us = _stamp(
+        F.substring_index(day_part, "/", -1),
+        F.substring_index(day_part, "/", 1),
+        F.substring_index(F.substring_index(day_part, "/", 2), "/", -1),
+        F.substring_index(time_part, ":", 1),
+        F.substring_index(time_part, ":", -1),
+        F.lit("0"),
+    )
     return F.when(t.rlike(ISO_STAMP), iso).when(t.rlike(US_STAMP), us)
 
 
 def parse_day(c: str | Column) -> Column:
     """Parse a ``yyyy-MM-dd`` day; blanks, impossible dates and other text give null."""
     t = col_of(c)
-    parts = [F.regexp_extract(t, ISO_DAY, i).cast("int") for i in range(1, 4)]
+    parts = [F.substring(t, 1, 4).cast("int"), F.substring(t, 6, 2).cast("int"), F.substring(t, 9, 2).cast("int")]
     return F.when(t.rlike(ISO_DAY), F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import cut_lineage
+
 
 def _target_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -41,6 +43,9 @@ def global_row_number(
         .withColumn("_mid", mid)
         .withColumn("_range", F.shiftright("_mid", 33))
     )
+    # Both branches below must see the same range assignment, so the numbered
+    # table is checkpointed once (a reliable checkpoint in the shared folder).
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
@@ -107,8 +112,8 @@ def running_totals(
     into one task however many rows it has.
     """
     n = partitions or _target_partitions(df)
-    ranged = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn(
-        "_range", F.spark_partition_id()
+    ranged = cut_lineage(
+        df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_range", F.spark_partition_id())
     )
     local = Window.partitionBy("_range", group).orderBy(order)
     upto = local.rowsBetween(Window.unboundedPreceding, 0)

@@ -65,13 +65,18 @@ def remove_cancellations(df: DataFrame) -> DataFrame:
     return df.filter(~is_cancellation())
 
 
+def drop_point_zero(c: Column) -> Column:
+    """Remove one trailing '.0' (ids exported as floating-point numbers)."""
+    return F.when(c.endswith(".0"), F.substring(c, F.lit(1), F.length(c) - 2)).otherwise(c)
+
+
 def fix_dtypes(df: DataFrame) -> DataFrame:
     """Parse text cells and tidy identifiers; failures become null, never errors."""
     return df.withColumns(
         {
             "Invoice": strip_ws("Invoice"),
             "StockCode": F.upper(strip_ws("StockCode")),
-            "CustomerID": F.regexp_replace(strip_ws("CustomerID"), r"\.0$", ""),
+            "CustomerID": drop_point_zero(strip_ws("CustomerID")),
             "Country": strip_ws("Country"),
             "Quantity": parse_whole("Quantity"),
             "Price": parse_decimal("Price"),

@@ -21,6 +21,7 @@ def strip_sql(col: str) -> str:
 
 
 _DEC = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+_WHOLE = "'^[+-]?[0-9]+([.]0*)?$'"
 _ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
 _US = "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$'"
 
@@ -33,9 +34,7 @@ def parsed_lines_sql(source: str, extra: str = "") -> str:
 SELECT {strip_sql('Invoice')} AS Invoice,
        upper({strip_sql('StockCode')}) AS StockCode,
        Description,
-       CASE WHEN regexp_matches({q}, {_DEC})
-                 AND TRY_CAST({q} AS DOUBLE) = floor(TRY_CAST({q} AS DOUBLE))
-            THEN CAST(TRY_CAST({q} AS DOUBLE) AS BIGINT) END AS Quantity,
+       CASE WHEN regexp_matches({q}, {_WHOLE}) THEN TRY_CAST(split_part({q}, '.', 1) AS BIGINT) END AS Quantity,
        CASE WHEN regexp_matches(InvoiceDate, {_ISO}) THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S')
             WHEN regexp_matches(InvoiceDate, {_US}) THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')
        END::TIMESTAMP AS InvoiceDate,

@@ -144,11 +144,15 @@ def seasonality_pivot(lines: DataFrame) -> DataFrame:
 
 
 def sales_preview(clean: DataFrame, n: int = 500) -> DataFrame:
-    """The first n lines in time order (a distributed top-k, not a full sort)."""
+    """The first n lines in time order (a distributed top-k, not a full sort).
+
+    Missing values sort last, except a missing Description, which sorts first.
+    """
     return clean.orderBy(
-        F.col("InvoiceDate").asc(), F.col("Invoice").asc(), F.col("StockCode").asc(),
-        F.col("Description").asc_nulls_first(), F.col("Quantity").asc(), F.col("Price").asc(),
-        F.col("CustomerID").asc(), F.col("Country").asc(),
+        F.col("InvoiceDate").asc_nulls_last(), F.col("Invoice").asc_nulls_last(),
+        F.col("StockCode").asc_nulls_last(), F.col("Description").asc_nulls_first(),
+        F.col("Quantity").asc_nulls_last(), F.col("Price").asc_nulls_last(),
+        F.col("CustomerID").asc_nulls_last(), F.col("Country").asc_nulls_last(),
     ).limit(n)
 
 

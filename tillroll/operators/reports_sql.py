@@ -73,7 +73,8 @@ SEASONALITY_PIVOT_SQL = with_clean(
 # First 500 lines in time order.
 SALES_PREVIEW_SQL = with_clean("""
 SELECT * FROM clean
-ORDER BY InvoiceDate, Invoice, StockCode, Description NULLS FIRST, Quantity, Price, CustomerID, Country
+ORDER BY InvoiceDate NULLS LAST, Invoice NULLS LAST, StockCode NULLS LAST, Description NULLS FIRST,
+         Quantity NULLS LAST, Price NULLS LAST, CustomerID NULLS LAST, Country NULLS LAST
 LIMIT 500
 """)
 

@@ -28,6 +28,7 @@ from tillroll.functions.exprs import (
     round_half_even,
 )
 from tillroll.functions.ranking import ranks_by_columns
+from tillroll.sources.tables import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +75,10 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Quintile scores from each customer's rank (ties broken by CustomerID as text).
 
     R_Score is reversed so recent customers score high.  Ranks use the exact
-    Monetary values.
+    Monetary values.  The metrics are checkpointed first: the ranks, the
+    customer count and the final join all read them.
     """
+    metrics = cut_lineage(metrics)
     ranked = _with_count(
         ranks_by_columns(metrics, "CustomerID", ["Recency", "Frequency", "Monetary"])
     ).withColumnsRenamed({"_r_Recency": "_r_R", "_r_Frequency": "_r_F", "_r_Monetary": "_r_M"})
@@ -114,6 +117,7 @@ def recency_edges(metrics: DataFrame) -> DataFrame:
 
 def rfm_scores_by_value(metrics: DataFrame) -> DataFrame:
     """R_Score = 5 − number of Recency edges strictly below the value; F and M by rank."""
+    metrics = cut_lineage(metrics)
     edges = recency_edges(metrics)
     base = _with_count(metrics).crossJoin(F.broadcast(edges))
     below = sum(

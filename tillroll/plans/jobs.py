@@ -9,14 +9,13 @@ until it is written or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import round_half_even
@@ -37,8 +36,7 @@ from tillroll.operators import (
 )
 from tillroll.plans import pipeline
 from tillroll.sources import models, saved
-from tillroll.sources.tables import cut_lineage, fresh_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import cut_lineage, fresh_folder, materialized, read_table
 from tillroll.sources.workbooks import stack_sources
 
 RAW_SOURCES = ("invoice_lines", "archive_lines")
@@ -58,7 +56,11 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(ingest_workbooks(spark, data_dir))
+    """The cleaned sales lines, written once per version of the raw sources and reused."""
+    return materialized(
+        spark, "clean_lines", [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES],
+        lambda: cleaning.clean_transactions(ingest_workbooks(spark, data_dir)),
+    )
 
 
 def drop_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:

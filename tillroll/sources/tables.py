@@ -74,3 +74,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _signature(spark: SparkSession, paths: list[str]) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if fs.exists(hp):
+            summary = fs.getContentSummary(hp)
+            sig.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hp).getModificationTime()))
+        else:
+            sig.append((p, None, None, None))
+    return tuple(sig)
+
+
+def materialized(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A derived table written once per version of its inputs, then read back.
+
+    The table lives in the shared work folder under a name that includes a
+    digest of the input paths, sizes and modification times, so later jobs
+    over the same inputs read it instead of recomputing it, and changed inputs
+    get a new table.  Reading it back also cuts the lineage: a lost executor
+    re-reads files instead of recomputing the whole plan.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(repr(_signature(spark, inputs)).encode()).hexdigest()[:16]
+    path = os.path.join(work_root(spark), "tables", f"{name}-{digest}")
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
