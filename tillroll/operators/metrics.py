@@ -36,9 +36,9 @@ def roc_auc(scored: DataFrame, label: str = "Churned", score: str = "ChurnProb")
     )
     cum = running_totals(per_score, "_g", "_s", ["_neg"])
     return cum.agg(
-        (
-            F.sum(F.col("_pos") * (F.col("cum__neg") - F.col("_neg") * 0.5))
-            / (F.sum("_pos") * F.sum("_neg"))
+        F.try_divide(
+            F.sum(F.col("_pos") * (F.col("cum__neg") - F.col("_neg") * 0.5)),
+            (F.sum("_pos") * F.sum("_neg")).cast("double"),
         ).alias("auc")
     ).select(F.when(F.col("auc").isNotNull() & ~F.isnan("auc"), F.col("auc")).alias("auc"))
 

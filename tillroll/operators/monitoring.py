@@ -165,12 +165,15 @@ def drift_statistics(long: DataFrame) -> DataFrame:
         F.min("value").alias("_v0"),
     )
     cum = running_totals(counts, "column", "value", ["_r", "_c"]).join(F.broadcast(sizes), "column")
-    fr = F.col("cum__r") / F.col("n_ref")
-    fc = F.col("cum__c") / F.col("n_cur")
-    p = F.col("_r") / F.col("n_ref")
-    q = F.col("_c") / F.col("n_cur")
+    def div(a, b):
+        return F.try_divide(a.cast("double"), b.cast("double"))
+
+    fr = div(F.col("cum__r"), F.col("n_ref"))
+    fc = div(F.col("cum__c"), F.col("n_cur"))
+    p = div(F.col("_r"), F.col("n_ref"))
+    q = div(F.col("_c"), F.col("n_cur"))
     m = (p + q) / 2
-    exp = F.col("_r") * F.col("n_cur") / F.col("n_ref")
+    exp = div(F.col("_r") * F.col("n_cur"), F.col("n_ref"))
 
     def xlogy(a, b):
         return F.when(a > 0, a * F.log(a / b)).otherwise(F.lit(0.0))
@@ -187,9 +190,10 @@ def drift_statistics(long: DataFrame) -> DataFrame:
     spread = long.filter(F.col("side") == "reference").groupBy("column").agg(
         F.stddev_pop("value").alias("ref_std")
     )
-    pooled = (F.col("_r0") + F.col("_c0")) / (F.col("n_ref") + F.col("n_cur"))
-    z = (F.col("_r0") / F.col("n_ref") - F.col("_c0") / F.col("n_cur")) / F.sqrt(
-        pooled * (1 - pooled) * (1 / F.col("n_ref") + 1 / F.col("n_cur"))
+    pooled = div(F.col("_r0") + F.col("_c0"), F.col("n_ref") + F.col("n_cur"))
+    z = div(
+        div(F.col("_r0"), F.col("n_ref")) - div(F.col("_c0"), F.col("n_cur")),
+        F.sqrt(pooled * (1 - pooled) * (div(F.lit(1), F.col("n_ref")) + div(F.lit(1), F.col("n_cur")))),
     )
     return per_col.join(spread, "column", "left").withColumn(
         "z", F.when((pooled > 0) & (pooled < 1), z).otherwise(F.lit(0.0))
@@ -218,7 +222,7 @@ def drift_decisions(stats: DataFrame, binary_columns: list[str] = ()) -> DataFra
                     (F.col("all_values") - 1).cast("double"))
     statistic = (
         F.when(F.col("method") == "wasserstein",
-               F.when(F.col("ref_std") > 0, F.col("w1") / F.col("ref_std")).otherwise(F.col("w1")))
+               F.when(F.col("ref_std") > 0, F.try_divide(F.col("w1"), F.col("ref_std"))).otherwise(F.col("w1")))
         .when(F.col("method") == "jensenshannon", F.col("js"))
         .otherwise(pval)
     )

@@ -107,7 +107,7 @@ def rolling_features(
     for w in windows:
         frame = base.rowsBetween(-w, -1)
         cents = (F.sum(F.col(target).cast("decimal(18,2)")).over(frame) * 100).cast("double")
-        cols[f"roll_mean_{w}d"] = F.rint(cents / F.count(target).over(frame)) / F.lit(100.0)
+        cols[f"roll_mean_{w}d"] = F.rint(F.try_divide(cents, F.count(target).over(frame))) / F.lit(100.0)
         cols[f"roll_std_{w}d"] = round_half_even(F.stddev_samp(target).over(frame), 2)
         cols[f"roll_max_{w}d"] = round_half_even(F.max(target).over(frame), 2)
     return series.withColumns(cols)
