@@ -37,6 +37,7 @@ from tillroll.operators import (
 from tillroll.plans import pipeline
 from tillroll.sources import models, saved
 from tillroll.sources.tables import cut_lineage, fresh_folder, materialized, read_table
+from tillroll.schemas import CLEAN_COLUMNS
 from tillroll.sources.workbooks import stack_sources
 
 RAW_SOURCES = ("invoice_lines", "archive_lines")
@@ -56,11 +57,17 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales lines, written once per version of the raw sources and reused."""
-    return materialized(
+    """The cleaned sales lines, written once per version of the raw sources and reused.
+
+    The table is partitioned by Year, so year filters of the sales reports
+    read only the chosen years' folders.
+    """
+    table = materialized(
         spark, "clean_lines", [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES],
         lambda: cleaning.clean_transactions(ingest_workbooks(spark, data_dir)),
+        partition_by=["Year"],
     )
+    return table.select(*CLEAN_COLUMNS)
 
 
 def drop_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:

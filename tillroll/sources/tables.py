@@ -91,7 +91,9 @@ def _signature(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sig)
 
 
-def materialized(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+def materialized(
+    spark: SparkSession, name: str, inputs: list[str], build, partition_by: list[str] | None = None
+) -> DataFrame:
     """A derived table written once per version of its inputs, then read back.
 
     The table lives in the shared work folder under a name that includes a
@@ -101,12 +103,25 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build) -> Da
     re-reads files instead of recomputing the whole plan.
     """
     import hashlib
-
-    digest = hashlib.sha1(repr(_signature(spark, inputs)).encode()).hexdigest()[:16]
+    import re
+
+    plan = build()
+    # The analysed plan with expression ids removed fingerprints the logic, so a
+    # change to the code that builds the table also gets a new table.
+    logic = re.sub(r"#\d+L?", "", plan._jdf.queryExecution().analyzed().toString())
+    key = repr((_signature(spark, inputs), logic, partition_by))
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     path = os.path.join(work_root(spark), "tables", f"{name}-{digest}")
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(done):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        writer = plan.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    table = spark.read.parquet(path)
+    if partition_by:
+        rest = [c for c in table.columns if c not in partition_by]
+        table = table.select(*rest, *partition_by)
+    return table
