@@ -36,7 +36,13 @@ from tillroll.operators import (
 )
 from tillroll.plans import pipeline
 from tillroll.sources import models, saved
-from tillroll.sources.tables import cut_lineage, fresh_folder, materialized, read_table
+from tillroll.sources.tables import (
+    cut_lineage,
+    fresh_folder,
+    materialized,
+    read_table,
+    spread_if_narrow,
+)
 from tillroll.schemas import CLEAN_COLUMNS
 from tillroll.sources.workbooks import stack_sources
 
@@ -64,7 +70,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = materialized(
         spark, "clean_lines", [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES],
-        lambda: cleaning.clean_transactions(ingest_workbooks(spark, data_dir)),
+        lambda: cleaning.clean_transactions(spread_if_narrow(ingest_workbooks(spark, data_dir))),
         partition_by=["Year"],
     )
     return table.select(*CLEAN_COLUMNS)

@@ -125,3 +125,17 @@ def materialized(
         rest = [c for c in table.columns if c not in partition_by]
         table = table.select(*rest, *partition_by)
     return table
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as a few large row groups is read by a few tasks; the
+    text parsing that follows is CPU-bound, so such a scan is redistributed
+    round-robin over all cores.  A large input already has more partitions
+    than cores and is returned unchanged (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
