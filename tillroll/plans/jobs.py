@@ -40,6 +40,7 @@ from tillroll.sources.tables import (
     cut_lineage,
     fresh_folder,
     materialized,
+    plan_fingerprint,
     read_table,
     spread_if_narrow,
 )
@@ -531,8 +532,8 @@ def _scores_signature(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def _kmeans_model(spark: SparkSession, data_dir: str, vectors: DataFrame, k: int = clustering.K):
-    path = models.model_path(spark, "kmeans", _scores_signature(spark, data_dir), k, clustering.STARTS,
-                             clustering.SEED)
+    path = models.model_path(spark, "kmeans", _scores_signature(spark, data_dir), plan_fingerprint(vectors), k,
+                             clustering.STARTS, clustering.SEED)
     return models.load_or_fit(
         spark, path, lambda: clustering.fit_kmeans(vectors, k), KMeansModel.load
     )
@@ -579,8 +580,8 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _churn_trees(spark: SparkSession, data_dir: str):
     """The boosted-tree churn model of the saved customer table (trained once, then reused)."""
     rows = _split_features(spark, data_dir)
-    path = models.model_path(spark, "churn-trees", _scores_signature(spark, data_dir), churn.TREES,
-                             churn.DEPTH, churn.SEED)
+    path = models.model_path(spark, "churn-trees", _scores_signature(spark, data_dir), plan_fingerprint(rows),
+                             churn.TREES, churn.DEPTH, churn.SEED)
 
     def fit():
         return churn.train_boosted_trees(rows)[1]
@@ -622,7 +623,8 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     sig = models.input_signature(
         spark, [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES]
     )
-    path = models.model_path(spark, "churn-model-trees", sig, churn.TREES, churn.DEPTH, churn.SEED)
+    path = models.model_path(spark, "churn-model-trees", sig, churn.FEATURES, churn.TREES, churn.DEPTH,
+                             churn.SEED)
     model = models.load_or_fit(
         spark, path, lambda: churn.train_boosted_trees(split_rows)[1], GBTClassificationModel.load
     )

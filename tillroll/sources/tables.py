@@ -91,6 +91,13 @@ def _signature(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sig)
 
 
+def plan_fingerprint(df: DataFrame) -> str:
+    """The analysed plan of ``df`` without expression ids: changes when the logic changes."""
+    import re
+
+    return re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+
+
 def materialized(
     spark: SparkSession, name: str, inputs: list[str], build, partition_by: list[str] | None = None
 ) -> DataFrame:
@@ -103,13 +110,9 @@ def materialized(
     re-reads files instead of recomputing the whole plan.
     """
     import hashlib
-    import re
 
     plan = build()
-    # The analysed plan with expression ids removed fingerprints the logic, so a
-    # change to the code that builds the table also gets a new table.
-    logic = re.sub(r"#\d+L?", "", plan._jdf.queryExecution().analyzed().toString())
-    key = repr((_signature(spark, inputs), logic, partition_by))
+    key = repr((_signature(spark, inputs), plan_fingerprint(plan), partition_by))
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     path = os.path.join(work_root(spark), "tables", f"{name}-{digest}")
     jvm = spark.sparkContext._jvm
