@@ -79,9 +79,12 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     customer count and the final join all read them.
     """
     metrics = cut_lineage(metrics)
-    ranked = _with_count(
+    n = metrics.agg(F.count(F.lit(1)).alias("_n"))
+    ranked = (
         ranks_by_columns(metrics, "CustomerID", ["Recency", "Frequency", "Monetary"])
-    ).withColumnsRenamed({"_r_Recency": "_r_R", "_r_Frequency": "_r_F", "_r_Monetary": "_r_M"})
+        .crossJoin(F.broadcast(n))
+        .withColumnsRenamed({"_r_Recency": "_r_R", "_r_Frequency": "_r_F", "_r_Monetary": "_r_M"})
+    )
     scored = ranked.withColumns(
         {
             "R_Score": (F.lit(6) - quintile_bin("_r_R", "_n")).cast("int"),
