@@ -93,6 +93,10 @@ PAIRS = {
     "tracked_mape": metrics_sql.TRACKED_MAPE_SQL,
     "tracked_silhouette": metrics_sql.TRACKED_SILHOUETTE_SQL,
     "metric_targets": metrics_sql.METRIC_TARGETS_SQL,
+    "forecast_table": reports_sql.FORECAST_TABLE_SQL,
+    "churn_labels": metrics_sql.CHURN_LABELS_SQL,
+    "churn_features": metrics_sql.CHURN_FEATURES_SQL,
+    "performance_tracking": metrics_sql.PERFORMANCE_TRACKING_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -185,3 +185,31 @@ SELECT timestamp, m.model AS model, m.metric AS metric, m.value AS value,
             WHEN m.metric = 'silhouette' THEN m.value >= 0.35 ELSE true END AS meets_target
 FROM (SELECT timestamp, unnest(metrics) AS m FROM metric_runs)
 """
+
+# Churn flag at 90 days per saved customer row.
+CHURN_LABELS_SQL = "SELECT CustomerID, Recency, CAST(Recency >= 90 AS INTEGER) AS churned FROM customer_scores"
+
+# The churn model's feature rows.
+CHURN_FEATURES_SQL = """
+SELECT CustomerID, Recency::DOUBLE AS Recency, ln(1 + Frequency::DOUBLE) AS log_frequency,
+       ln(1 + Monetary) AS log_monetary, R_Score, F_Score, M_Score, RFM_Total, Churned AS label
+FROM customer_scores
+"""
+
+# The metric history with this run's metrics (run label 2024-07-01T00:00:00), marked against targets.
+PERFORMANCE_TRACKING_SQL = f"""
+WITH new AS (
+  SELECT * FROM ({TRACKED_AUC_SQL})
+  UNION ALL SELECT * FROM ({TRACKED_MAPE_SQL})
+  UNION ALL SELECT * FROM ({TRACKED_SILHOUETTE_SQL})
+),
+flat AS (
+  SELECT timestamp, m.model AS model, m.metric AS metric, m.value AS value
+  FROM (SELECT timestamp, unnest(metrics) AS m FROM metric_runs)
+  UNION ALL SELECT '2024-07-01T00:00:00', model, metric, value FROM new
+)
+SELECT timestamp, model, metric, value,
+       CASE WHEN metric = 'auc_roc' THEN value >= 0.80 WHEN metric = 'mape' THEN value <= 15
+            WHEN metric = 'silhouette' THEN value >= 0.35 ELSE true END AS meets_target
+FROM flat
+"""

@@ -207,3 +207,13 @@ FROM top
 
 # The saved customer table as it is.
 LOAD_CUSTOMER_TABLE_SQL = "SELECT * FROM customer_scores"
+
+# The published forecast table: actual rows without predictions, forecast rows floored and rounded.
+FORECAST_TABLE_SQL = f"""
+SELECT series, ds, CASE WHEN type = 'forecast' THEN NULL ELSE y_actual END AS y_actual,
+       CASE WHEN type = 'forecast' THEN round_even({_floor0('yhat')} * 100, 0) / 100 END AS yhat,
+       CASE WHEN type = 'forecast' THEN round_even({_floor0('yhat_lower')} * 100, 0) / 100 END AS yhat_lower,
+       CASE WHEN type = 'forecast' THEN round_even({_floor0('yhat_upper')} * 100, 0) / 100 END AS yhat_upper,
+       type
+FROM ({_VALID_ROWS})
+"""

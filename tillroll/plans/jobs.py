@@ -662,6 +662,10 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.model_summary(fits)
 
 
+def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_table(read_table(spark, data_dir, "forecast_rows"))
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total daily revenue: actual days, then 90 forecast days (seasonal model, else ARIMA)."""
     daily = timeseries.daily_sales(clean_transactions(spark, data_dir)).withColumn("series", F.lit("TOTAL"))
