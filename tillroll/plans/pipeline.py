@@ -27,6 +27,7 @@ from tillroll.operators import (
 )
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import stack_sources, write_raw
+from tillroll.sources.xlsx import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,11 @@ STAGES = ["ingest", "clean", "rfm", "time_features", "segmentation", "forecast",
 class Refresh:
     """Paths of every stage's outputs under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, workbook_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.out = out_dir
+        self.workbook_dir = workbook_dir
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
@@ -54,9 +56,12 @@ class Refresh:
     # -- stages -------------------------------------------------------------
 
     def ingest(self) -> dict[str, int]:
-        raw = stack_sources(
-            {n: read_table(self.spark, self.data_dir, n) for n in ("invoice_lines", "archive_lines")}
-        )
+        if self.workbook_dir is not None:
+            raw = read_workbooks(self.spark, self.workbook_dir)
+        else:
+            raw = stack_sources(
+                {n: read_table(self.spark, self.data_dir, n) for n in ("invoice_lines", "archive_lines")}
+            )
         write_raw(raw, self.path("raw_lines"))
         return {"raw_lines": self.read("raw_lines").count()}
 
@@ -125,9 +130,14 @@ def nightly_refresh(
     out_dir: str,
     start: str | None = None,
     only: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Run the stages (all, from ``start``, or ``only`` one); returns one row per table written."""
-    run = Refresh(spark, data_dir, out_dir)
+    """Run the stages (all, from ``start``, or ``only`` one); returns one row per table written.
+
+    With ``workbook_dir`` the ingest stage reads the exported workbooks
+    themselves instead of sheet rows already stored as Parquet.
+    """
+    run = Refresh(spark, data_dir, out_dir, workbook_dir)
     if only is not None:
         chosen = [only]
     else:
