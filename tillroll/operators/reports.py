@@ -44,14 +44,25 @@ def overview_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_overview_kpis(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Headline figures with HyperLogLog distinct counts (fixed-size sketches per task)."""
+def approx_overview_kpis(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Headline figures with HyperLogLog sketches for the distinct counts.
+
+    ``hll_sketch_agg`` keeps a fixed-size sketch per task (about 16 KB at
+    ``lg_k`` 14, relative standard error about 0.8%).  While a sketch has seen
+    few values it keeps them as a list of 26-bit hash coupons, so small counts
+    (such as countries) come out exact; large ones (invoices, customers) are
+    estimates, and no distinct value set is ever shuffled.
+    """
+
+    def approx(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("bigint")
+
     return clean.agg(
         _round_money(F.coalesce(F.sum(F.col("TotalPrice").cast("decimal(18,2)")), F.lit(0))).alias("revenue"),
-        F.approx_count_distinct("Invoice", rsd).alias("orders"),
-        F.approx_count_distinct("CustomerID", rsd).alias("customers"),
-        F.approx_count_distinct("StockCode", rsd).alias("skus"),
-        F.approx_count_distinct("Country", rsd).alias("countries"),
+        approx("Invoice").alias("orders"),
+        approx("CustomerID").alias("customers"),
+        approx("StockCode").alias("skus"),
+        approx("Country").alias("countries"),
     )
 
 
