@@ -139,14 +139,15 @@ def _training_rows(data: DataFrame, scheme: str) -> DataFrame:
     return train.coalesce(training_partitions(n, train.rdd.getNumPartitions())).persist()
 
 
-def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
+def assemble(df: DataFrame, features: list[str]) -> DataFrame:
+    """Add the ``features`` vector column the learners read."""
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(df)
 
 
 def train_logistic(split_rows: DataFrame, features: list[str] | None = None):
     """Class-balanced logistic regression on features standardised with training rows only."""
     feats = features or FEATURES
-    data = _assemble(split_rows, feats)
+    data = assemble(split_rows, feats)
     train = _training_rows(data, "balanced")
     n_train = train.count()
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(train)
@@ -166,7 +167,7 @@ def train_boosted_trees(
 ) -> tuple[DataFrame, GBTClassificationModel]:
     """Class-weighted boosted trees; returns (every row with prob, model)."""
     feats = features or FEATURES
-    data = _assemble(split_rows, feats)
+    data = assemble(split_rows, feats)
     train = _training_rows(data, "positive")
     model = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=DEPTH,

@@ -119,7 +119,6 @@ def mape(rows: DataFrame, actual: str, predicted: str, by=()) -> DataFrame:
 
 # --- clustering quality ---------------------------------------------------------
 
-FEATURES = ("Recency", "Frequency", "Monetary")
 Z_COLUMNS = ["z_recency", "z_log_frequency", "z_log_monetary"]
 
 

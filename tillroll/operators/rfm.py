@@ -32,10 +32,6 @@ from tillroll.sources.tables import cut_lineage
 
 log = logging.getLogger(__name__)
 
-# The six-label compact scheme; the first matching rule wins.
-COMPACT_SEGMENTS = ["Champions", "Loyal", "Potential Loyal", "At-Risk", "Lost", "Other"]
-
-
 def _valid(c: Column) -> Column:
     return c.between(1, 5)
 

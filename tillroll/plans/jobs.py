@@ -592,7 +592,7 @@ def _churn_trees(spark: SparkSession, data_dir: str):
 
 def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model, _ = _churn_trees(spark, data_dir)
-    assembled = churn._assemble(rows, churn.FEATURES)
+    assembled = churn.assemble(rows, churn.FEATURES)
     return model.transform(assembled).select(
         "CustomerID", "split", vector_to_array("probability")[1].alias("prob")
     )
@@ -715,7 +715,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered = kmeans.transform(vectors).select(
         "CustomerID", F.col("prediction").cast("int").alias("Cluster"), F.monotonically_increasing_id().alias("_r")
     )
-    assembled = churn._assemble(rows, churn.FEATURES)
+    assembled = churn.assemble(rows, churn.FEATURES)
     tree_prob = loaded_trees.transform(assembled).select(
         "CustomerID", vector_to_array("probability")[1].alias("ChurnProb")
     )
