@@ -130,11 +130,22 @@ INVENTORY_COLUMNS = [
 
 
 def inventory_table(
-    clean: DataFrame, lead_time: int = LEAD_TIME_DAYS, service_level: float = SERVICE_LEVEL
+    clean: DataFrame,
+    lead_time: int = LEAD_TIME_DAYS,
+    service_level: float = SERVICE_LEVEL,
+    exact_tiers: bool = True,
 ) -> DataFrame:
-    """Demand statistics, reorder points, tiers and metadata per product."""
+    """Demand statistics, reorder points, tiers and metadata per product.
+
+    ``exact_tiers=False`` takes the tier cuts from approximate percentiles, for
+    product counts too large for the exact ones.
+    """
     stats = reorder_points(sku_demand_stats(clean), lead_time, service_level)
-    tiered = inventory_risk_tiers(stats)
+    if exact_tiers:
+        tiered = inventory_risk_tiers(stats)
+    else:
+        tiers = approx_demand_tiers(stats).select("StockCode", "risk_tier")
+        tiered = stats.join(tiers, "StockCode")
     return tiered.join(sku_metadata(clean), "StockCode", "left").select(*INVENTORY_COLUMNS)
 
 

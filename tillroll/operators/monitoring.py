@@ -243,24 +243,36 @@ def data_drift(split: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def data_quality_profile(split: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column and side: rows, missing, distinct, moments, quartiles, extremes, mode."""
+def data_quality_profile(split: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
+    """Per column and side: rows, missing, distinct, moments, quartiles, extremes, mode.
+
+    Exact quartiles (``percentile``) and the mode keep a count per distinct value
+    of each column and side; with ``exact=False`` the quartiles come from
+    ``percentile_approx`` and the distinct count from a HyperLogLog sketch, both
+    of fixed size, for tables with very many distinct values.
+    """
     stacked = split.select(
         "side",
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_e"),
     ).select("_e.column", "side", "_e.value")
+    if exact:
+        quartiles = [F.percentile("value", q) for q in (0.25, 0.5, 0.75)]
+        distinct = F.count_distinct("value")
+    else:
+        quartiles = [F.percentile_approx("value", q, 10_000).cast("double") for q in (0.25, 0.5, 0.75)]
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("bigint")
     return stacked.groupBy("column", "side").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("missing"),
-        F.count_distinct("value").alias("distinct"),
+        distinct.alias("distinct"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("p25"),
-        F.percentile("value", 0.5).alias("p50"),
-        F.percentile("value", 0.75).alias("p75"),
+        quartiles[0].alias("p25"),
+        quartiles[1].alias("p50"),
+        quartiles[2].alias("p75"),
         F.max("value").alias("max"),
         F.mode("value", True).alias("most_common"),
     )
