@@ -675,6 +675,15 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.published_forecast(daily, fits).drop("series")
 
 
+def country_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue 90 days ahead for every customer country, one model per country."""
+    daily = timeseries.daily_sales(clean_transactions(spark, data_dir), by=["Country"])
+    daily = cut_lineage(daily.select(F.col("Country").alias("series"), "ds", "y"))
+    filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
+    fits = forecasting.forecast_series(filled, mode="fallback")
+    return forecasting.published_forecast(daily, fits).withColumnRenamed("series", "Country")
+
+
 def sku_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 top-revenue products, one model each, spread across the cluster."""
     daily = timeseries.sku_daily_sales(clean_transactions(spark, data_dir), top_n=50)
