@@ -154,3 +154,14 @@ def quintile_bin(rank: str | Column, n: str | Column) -> Column:
 def null_safe_in(c: str | Column, values) -> Column:
     """True when the value is one of ``values``; false (never null) on null input."""
     return F.coalesce(col_of(c).isin(list(values)), F.lit(False))
+
+
+def scalar_row(one_row) -> dict[str, Column]:
+    """The columns of a one-row aggregate as scalar-subquery columns.
+
+    The subquery runs once and its values are inlined into the outer plan, so
+    attaching global figures (a total, a percentile, a count) to every row
+    needs no join at all.
+    """
+    value = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return {c: value.getField(c) for c in one_row.columns}

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.exprs import scalar_row
 from tillroll.sources.tables import cut_lineage
 
 
@@ -86,7 +87,7 @@ def ranks_by_columns(
     ).select(key, "_e._m", "_e._v")
     ranked = global_row_number(stacked, ["_m", "_v", key], "_g", partitions)
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    within = ranked.crossJoin(F.broadcast(n)).withColumn(
+    within = ranked.withColumns(scalar_row(n)).withColumn(
         "_w", F.col("_g") - F.col("_m").cast("bigint") * F.col("_n")
     )
     folded = within.groupBy(key).agg(

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import round_half_even
+from tillroll.functions.exprs import round_half_even, scalar_row
 from tillroll.functions.ranking import global_row_number
 from tillroll.operators.metrics import roc_auc
 
@@ -118,7 +118,7 @@ def class_weights(train: DataFrame, label: str = "label", scheme: str = "balance
 
 def _weighted(train: DataFrame, scheme: str) -> DataFrame:
     w = class_weights(train, scheme=scheme)
-    return train.crossJoin(F.broadcast(w)).withColumn(
+    return train.withColumns(scalar_row(w)).withColumn(
         "weight", F.when(F.col("label") == 1, F.col("_w1")).otherwise(F.col("_w0"))
     ).drop("_w0", "_w1")
 

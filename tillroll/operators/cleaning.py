@@ -20,6 +20,7 @@ from tillroll.functions.exprs import (
     parse_invoice_time,
     parse_whole,
     round_half_even,
+    scalar_row,
     strip_ws,
     weekday_mon0,
 )
@@ -189,7 +190,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             F.count_if(F.col("InvoiceDate").isNull()).alias("r7"),
         )
     )
-    both = counts.crossJoin(distinct)
+    both = counts.withColumns(scalar_row(distinct))
     left = {
         0: F.col("n0"),
         1: F.col("n0") - F.col("r1"),
@@ -238,7 +239,7 @@ def data_quality_report(clean: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_t"))
         .agg(F.avg("_t").alias("_aov"))
     )
-    return main.crossJoin(per_invoice).select(
+    return main.withColumns(scalar_row(per_invoice)).select(
         "total_rows", "unique_customers", "unique_invoices", "unique_skus", "unique_countries",
         "first_date", "last_date",
         round_half_even(F.col("_rev").cast("double"), 2).alias("total_revenue"),

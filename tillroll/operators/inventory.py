@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import money_sum, round_half_even, round_whole
+from tillroll.functions.exprs import money_sum, round_half_even, round_whole, scalar_row
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def demand_cuts(stats: DataFrame) -> DataFrame:
 def inventory_risk_tiers(stats: DataFrame) -> DataFrame:
     """High at or above the 75th percentile of mean demand, Medium at or above the median."""
     cuts = demand_cuts(stats)
-    return stats.crossJoin(F.broadcast(cuts)).withColumn(
+    return stats.withColumns(scalar_row(cuts)).withColumn(
         "risk_tier", _tier(F.col("avg_daily_demand"), F.col("_p75"), F.col("_p50"))
     ).drop("_p75", "_p50")
 
@@ -85,7 +85,7 @@ def approx_demand_tiers(stats: DataFrame, accuracy: int = 10_000) -> DataFrame:
     cuts = stats.agg(
         F.percentile_approx("avg_daily_demand", [0.75, 0.5], accuracy).alias("_c")
     ).select(F.col("_c")[0].alias("cut75"), F.col("_c")[1].alias("cut50"))
-    return stats.crossJoin(F.broadcast(cuts)).select(
+    return stats.withColumns(scalar_row(cuts)).select(
         "StockCode",
         "avg_daily_demand",
         _tier(F.col("avg_daily_demand"), F.col("cut75"), F.col("cut50")).alias("risk_tier"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import round_half_even, strip_ws
+from tillroll.functions.exprs import round_half_even, scalar_row, strip_ws
 from tillroll.operators.reports import valid_forecast_rows
 
 CHURN_THRESHOLD_DAYS = 90
@@ -102,7 +102,7 @@ def list_segment_customers(customers: DataFrame, segment: str | None = None, lim
         round_half_even("ChurnProb", 4).alias("churn_prob"),
     )
     total = rows.agg(F.count(F.lit(1)).alias("total"))
-    return rows.crossJoin(total).crossJoin(F.broadcast(names))
+    return rows.withColumns(scalar_row(total) | scalar_row(names))
 
 
 def inventory_risk_query(
@@ -130,4 +130,4 @@ def inventory_risk_query(
         F.count_if(F.col("risk_tier") == "High").alias("high_risk_count"),
     )
     returned = rows.agg(F.count(F.lit(1)).alias("filtered_count"))
-    return rows.crossJoin(counts).crossJoin(returned)
+    return rows.withColumns(scalar_row(counts) | scalar_row(returned))

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from tillroll.functions.exprs import scalar_row
 from pyspark.sql import types as T
 
 from tillroll.session import ship_package
@@ -137,7 +139,7 @@ def cluster_features(customers: DataFrame) -> DataFrame:
         *[F.avg(f"_x_{k}").alias(f"_m_{k}") for k in raw],
         *[F.stddev_pop(f"_x_{k}").alias(f"_s_{k}") for k in raw],
     )
-    scaled = base.crossJoin(F.broadcast(stats)).withColumns(
+    scaled = base.withColumns(scalar_row(stats)).withColumns(
         {
             k: F.when(F.col(f"_s_{k}") > 0, (F.col(f"_x_{k}") - F.col(f"_m_{k}")) / F.col(f"_s_{k}"))
             .otherwise(F.lit(0.0))

@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from tillroll.functions.exprs import scalar_row
 from pyspark.sql import types as T
 
 from tillroll.functions.ranking import global_row_number, running_totals
@@ -60,7 +62,7 @@ def reference_current_split(
     order = [F.col(order_by).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest]
     ranked = global_row_number(customers, order, "_pos")
     n = customers.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(F.broadcast(n)).withColumn(
+    return ranked.withColumns(scalar_row(n)).withColumn(
         "side",
         F.when(F.col("_pos") <= F.floor(F.col("_n") * F.lit(fraction)), "reference").otherwise("current"),
     ).drop("_pos", "_n")
@@ -238,7 +240,7 @@ def data_drift(split: DataFrame, columns: list[str]) -> DataFrame:
     ship_package(split.sparkSession)
     decided = drift_decisions(drift_statistics(long_values(split, columns)))
     share = decided.agg(F.avg(F.col("drifted").cast("double")).alias("share"))
-    return decided.crossJoin(F.broadcast(share)).select(
+    return decided.withColumns(scalar_row(share)).select(
         "column", "method", "statistic", "drifted", "share", (F.col("share") >= 0.5).alias("dataset_drift")
     )
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import monday_of, parse_day, round_half_even
+from tillroll.functions.exprs import monday_of, parse_day, round_half_even, scalar_row
 
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -98,7 +98,7 @@ def sales_kpis(lines: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_t"))
         .agg(_round_money(F.avg("_t")).alias("avg_order_value"))
     )
-    return main.crossJoin(per_invoice).select(
+    return main.withColumns(scalar_row(per_invoice)).select(
         F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue"), "orders", "avg_order_value", "items"
     )
 
@@ -278,7 +278,7 @@ def inventory_kpis(inventory: DataFrame) -> DataFrame:
 def demand_without_outliers(inventory: DataFrame, q: float = 0.95) -> DataFrame:
     """Products with mean demand strictly below its q-th percentile (interpolated)."""
     cut = inventory.agg(F.percentile("avg_daily_demand", q).alias("_p"))
-    return inventory.crossJoin(F.broadcast(cut)).filter(F.col("avg_daily_demand") < F.col("_p")).drop("_p")
+    return inventory.withColumns(scalar_row(cut)).filter(F.col("avg_daily_demand") < F.col("_p")).drop("_p")
 
 
 def top_high_risk_skus(inventory: DataFrame, n: int = 20) -> DataFrame:

@@ -26,6 +26,7 @@ from tillroll.functions.exprs import (
     money_sum,
     quintile_bin,
     round_half_even,
+    scalar_row,
 )
 from tillroll.functions.ranking import ranks_by_columns
 from tillroll.sources.tables import cut_lineage
@@ -51,7 +52,7 @@ def rfm_metrics(clean: DataFrame, snapshot=None) -> DataFrame:
     )
     if snapshot is None:
         snap = per_customer.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
-        with_snap = per_customer.crossJoin(F.broadcast(snap))
+        with_snap = per_customer.withColumns(scalar_row(snap))
     else:
         with_snap = per_customer.withColumn("_snapshot", F.lit(snapshot).cast("timestamp_ntz"))
     return with_snap.select(
@@ -64,7 +65,7 @@ def rfm_metrics(clean: DataFrame, snapshot=None) -> DataFrame:
 
 def _with_count(df: DataFrame) -> DataFrame:
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    return df.crossJoin(F.broadcast(n))
+    return df.withColumns(scalar_row(n))
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     n = metrics.agg(F.count(F.lit(1)).alias("_n"))
     ranked = (
         ranks_by_columns(metrics, "CustomerID", ["Recency", "Frequency", "Monetary"])
-        .crossJoin(F.broadcast(n))
+        .withColumns(scalar_row(n))
         .withColumnsRenamed({"_r_Recency": "_r_R", "_r_Frequency": "_r_F", "_r_Monetary": "_r_M"})
     )
     scored = ranked.withColumns(
@@ -118,7 +119,7 @@ def rfm_scores_by_value(metrics: DataFrame) -> DataFrame:
     """R_Score = 5 − number of Recency edges strictly below the value; F and M by rank."""
     metrics = cut_lineage(metrics)
     edges = recency_edges(metrics)
-    base = _with_count(metrics).crossJoin(F.broadcast(edges))
+    base = _with_count(metrics).withColumns(scalar_row(edges))
     below = sum(
         (F.when(F.element_at("_edges", i) < F.col("Recency"), 1).otherwise(0) for i in range(1, 5)),
         F.lit(0),
@@ -226,7 +227,7 @@ def segment_distribution(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers")
     )
     total = counts.agg(F.sum("customers").alias("_all"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return counts.withColumns(scalar_row(total)).select(
         "Segment", "customers", (F.col("customers") / F.col("_all")).alias("share")
     )
 

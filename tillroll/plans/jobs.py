@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import round_half_even
+from tillroll.functions.exprs import round_half_even, scalar_row
 from tillroll.operators import (
     attributions,
     churn,
@@ -740,7 +740,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         clustered.groupBy("CustomerID").agg(F.min("Cluster").alias("Cluster"))
         .join(scores, "CustomerID", "left")
-        .crossJoin(models_used)
+        .withColumns(scalar_row(models_used))
     )
 
 
