@@ -34,3 +34,18 @@ def test_snapshot_before_purchases_gives_negative_recency(spark, data_root):
     first = clean.agg(F.min("InvoiceDate")).first()[0]
     m = rfm.rfm_metrics(clean, snapshot=first)
     assert m.filter("Recency < 0").count() > 0
+
+
+def test_segment_migration_accounts_for_every_customer(spark, data_root):
+    clean = jobs.clean_transactions(spark, os.path.join(data_root, "odd"))
+    moves = rfm.segment_migration(clean, days=90).collect()
+    now = {r.Segment: r["count"] for r in rfm.rfm_table(clean).groupBy("Segment").count().collect()}
+    for segment, n in now.items():
+        assert sum(m.customers for m in moves if m.to_segment == segment) == n
+    latest = clean.agg(F.max("InvoiceDate")).first()[0]
+    import datetime as dt
+
+    cut = latest + dt.timedelta(days=1) - dt.timedelta(days=90)
+    earlier_customers = clean.filter(F.col("InvoiceDate") < F.lit(cut)).select("CustomerID").distinct().count()
+    total = sum(m.customers for m in moves)
+    assert total - sum(m.customers for m in moves if m.from_segment == "New") == earlier_customers

@@ -280,3 +280,25 @@ def log_segments(table: DataFrame) -> None:
     """Log customers per segment (one row per segment)."""
     for row in table.groupBy("Segment").count().orderBy("Segment").collect():
         log.info("segment %s: %s customers", row.Segment, row["count"])
+
+
+def segment_migration(clean: DataFrame, days: int = 90) -> DataFrame:
+    """Customers moving between segments over the last ``days`` days.
+
+    The later table scores every customer at the usual snapshot (latest
+    invoice time plus one day); the earlier one scores the lines before
+    ``days`` days earlier at that earlier snapshot.  Customers with no earlier
+    line come from 'New'.  One row per (from_segment, to_segment) pair that
+    occurs.  Both snapshots are scalar subqueries over the lines.
+    """
+    latest = clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("s"))
+    later = scalar_row(latest)["s"]
+    earlier = later - F.expr(f"INTERVAL {int(days)} DAYS")
+    before = rfm_table(clean.filter(F.col("InvoiceDate") < earlier), snapshot=earlier).select(
+        "CustomerID", F.col("Segment").alias("from_segment")
+    )
+    now = rfm_table(clean, snapshot=later).select("CustomerID", F.col("Segment").alias("to_segment"))
+    moves = now.join(before, "CustomerID", "left").select(
+        F.coalesce(F.col("from_segment"), F.lit("New")).alias("from_segment"), "to_segment"
+    )
+    return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -165,6 +165,10 @@ def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.country_segments(rfm.rfm_table(clean), rfm.customer_features(clean))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.segment_migration(clean_transactions(spark, data_dir), days=90)
+
+
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_distribution(read_table(spark, data_dir, "customer_scores"))
 
