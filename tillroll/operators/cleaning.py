@@ -134,20 +134,29 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Apply every cleaning rule in order and add line totals and calendar parts.
 
-    The row-wise rules run before the duplicate rule, so the shuffle carries
-    only valid lines.
+    Equivalent to running the rule functions one after another, but planned so
+    that each text cell is parsed once: the two rules on raw text filter
+    first; the parsing and the rules on parsed values are one projection (a
+    ``_keep`` flag shares the parsed sub-expressions with the columns); and the
+    duplicate rule groups by the eight business columns keeping a line when
+    any of its copies passes.  Filtering on parsed values directly would be
+    pushed below the projection and parse every cell twice.
     """
-    out = (
-        raw.transform(drop_missing_customer)
-        .transform(remove_cancellations)
-        .transform(fix_dtypes)
-        .transform(remove_invalid_quantities)
-        .transform(remove_test_skus)
-        .transform(drop_duplicates)
-        .filter(F.col("InvoiceDate").isNotNull())
-        .transform(add_derived_columns)
+    keep = (
+        valid_quantity_price()
+        & ~null_safe_in("StockCode", TEST_STOCK_CODES)
+        & F.col("InvoiceDate").isNotNull()
     )
-    return out.select(*CLEAN_COLUMNS)
+    parsed = fix_dtypes(raw.filter(has_customer() & ~is_cancellation())).select(
+        *BUSINESS_COLUMNS, keep.alias("_keep")
+    )
+    distinct = (
+        parsed.groupBy(*BUSINESS_COLUMNS)
+        .agg(F.max("_keep").alias("_keep"))
+        .filter(F.col("_keep"))
+        .drop("_keep")
+    )
+    return add_derived_columns(distinct).select(*CLEAN_COLUMNS)
 
 
 def write_clean(df: DataFrame, path: str) -> None:
