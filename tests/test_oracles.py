@@ -94,6 +94,7 @@ PAIRS = {
     "tracked_silhouette": metrics_sql.TRACKED_SILHOUETTE_SQL,
     "metric_targets": metrics_sql.METRIC_TARGETS_SQL,
     "forecast_table": reports_sql.FORECAST_TABLE_SQL,
+    "table_shapes": reports_sql.TABLE_SHAPES_SQL,
     "churn_labels": metrics_sql.CHURN_LABELS_SQL,
     "churn_features": metrics_sql.CHURN_FEATURES_SQL,
     "performance_tracking": metrics_sql.PERFORMANCE_TRACKING_SQL,

@@ -167,6 +167,24 @@ def sales_preview(clean: DataFrame, n: int = 500) -> DataFrame:
     ).limit(n)
 
 
+def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row and column count of each named table, one row per table.
+
+    Each count is one aggregation over its own table; the results are stacked
+    with a union, so no table's rows meet another's.
+    """
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(len(df.columns)).cast("int").alias("columns")
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # --- customer reports ------------------------------------------------------
 
 

@@ -217,3 +217,12 @@ SELECT series, ds, CASE WHEN type = 'forecast' THEN NULL ELSE y_actual END AS y_
        type
 FROM ({_VALID_ROWS})
 """
+
+# Rows and columns of the cleaned lines and the saved tables.
+TABLE_SHAPES_SQL = with_clean("""
+SELECT 'clean_transactions' AS "table", count(*) AS rows, 14 AS columns FROM clean
+UNION ALL SELECT 'customer_scores', count(*), 16 FROM customer_scores
+UNION ALL SELECT 'forecast_rows', count(*), 7 FROM forecast_rows
+UNION ALL SELECT 'sku_inventory', count(*), 13 FROM sku_inventory
+UNION ALL SELECT 'metric_runs', count(*), 2 FROM metric_runs
+""")

@@ -318,6 +318,14 @@ def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_preview(clean_transactions(spark, data_dir))
 
 
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the cleaned lines and of every saved table."""
+    tables = {"clean_transactions": clean_transactions(spark, data_dir)}
+    for name in ("customer_scores", "forecast_rows", "sku_inventory", "metric_runs"):
+        tables[name] = read_table(spark, data_dir, name)
+    return reports.table_shapes(tables)
+
+
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_kpis(_customers(spark, data_dir))
 
