@@ -170,9 +170,11 @@ def write_clean(df: DataFrame, path: str) -> None:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows removed and left after each cleaning rule, in order.
 
-    One scan tags each row with the first row-wise rule it fails; the
-    survivors are then deduplicated once.  Both results are single rows, so
-    combining them costs nothing.
+    One pass: each row is tagged with the first row-wise rule it fails, and the
+    rows are grouped by their eight parsed business columns (the duplicate
+    rule's key), with per-rule counts and whether any copy survives.  A second,
+    one-row aggregation adds those up, so the raw table is scanned and parsed
+    once and shuffled once (after map-side partial aggregation).
     """
     # Rules 1 and 2 read the untrimmed text, rules 4 and 5 the parsed values.
     tagged = raw.withColumn("_fail", F.when(~has_customer(), 1).when(is_cancellation(), 2))
@@ -183,23 +185,20 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             F.when(~valid_quantity_price(), 4).when(null_safe_in("StockCode", TEST_STOCK_CODES), 5),
         ),
     )
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("n0"),
-        F.count_if(F.col("_fail") == 1).alias("r1"),
-        F.count_if(F.col("_fail") == 2).alias("r2"),
-        F.count_if(F.col("_fail") == 4).alias("r4"),
-        F.count_if(F.col("_fail") == 5).alias("r5"),
+    per_line = tagged.groupBy(*BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col("_fail") == k).alias(f"_r{k}") for k in (1, 2, 4, 5)],
+        F.max(F.col("_fail").isNull()).alias("_kept"),
     )
-    distinct = (
-        tagged.filter(F.col("_fail").isNull())
-        .select(*BUSINESS_COLUMNS)
-        .distinct()
-        .agg(
-            F.count(F.lit(1)).alias("n6"),
-            F.count_if(F.col("InvoiceDate").isNull()).alias("r7"),
-        )
+    both = per_line.agg(
+        F.sum("_n").alias("n0"),
+        *[F.sum(f"_r{k}").alias(f"r{k}") for k in (1, 2, 4, 5)],
+        F.count_if(F.col("_kept")).alias("n6"),
+        F.count_if(F.col("_kept") & F.col("InvoiceDate").isNull()).alias("r7"),
+    )
+    both = both.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns]
     )
-    both = counts.withColumns(scalar_row(distinct))
     left = {
         0: F.col("n0"),
         1: F.col("n0") - F.col("r1"),
