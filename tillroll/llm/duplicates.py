@@ -36,6 +36,16 @@ from tillroll.llm.textwords import (
 BAND_POWER = 2
 #: Parts beyond those the differences can spoil: as many signatures may be empty.
 SPARE_PARTS = 2
+#: Bytes kept of a shingle's fingerprint when two sets are compared.
+CODE_BYTES = 5
+#: Cells of a profile, and the largest set whose cells are sure not to overflow.
+PROFILE = 256
+PROFILED_SIZE = 20_000
+#: Up to so many nodes of a signature are paired by a join, more in blocks of bounded size.
+FEW_NODES = 16
+BLOCK_NODES = 512
+#: Size of the bitmap of wanted documents: 16 MB.
+BITMAP_BITS = 1 << 27
 
 
 class Similarity:
@@ -204,42 +214,141 @@ def shared_signatures(docs: DataFrame, like: Similarity) -> DataFrame:
     return found.distinct()
 
 
+def _set_bytes(code: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    short = code.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+    return packed(short.ravel(), np.concatenate([[0], np.cumsum(sizes)]) * CODE_BYTES)
+
+
+def _set_codes(value: pa.Scalar) -> np.ndarray:
+    whole = np.zeros((len(value.as_buffer()) // CODE_BYTES, 8), np.uint8)
+    whole[:, :CODE_BYTES] = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, CODE_BYTES)
+    return np.sort(whole.view(np.uint64).ravel())
+
+
+def near_enough(x: np.ndarray, y: np.ndarray, n_x, n_y, like: Similarity) -> np.ndarray:
+    """Which pairs of sets their sizes and profiles don't rule out.
+
+    A profile counts a set's shingles by hash value; two sets can't have more shingles
+    in common than their profiles have.
+    """
+    common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    larger = np.maximum(n_x, n_y)
+    near = (100 * common >= like.percent * (n_x + n_y - common)) | (larger > PROFILED_SIZE)
+    return near & (100 * np.minimum(n_x, n_y) >= like.percent * larger)
+
+
+def near_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The node pairs (a, b) that ``near_enough`` leaves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (binary_values(batch[c], np.uint8).reshape(-1, PROFILE) for c in ("profile_a", "profile_b"))
+            near = near_enough(x, y, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), like)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    sides = [
+        sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("profile").alias(f"profile_{x}"))
+        for x in ("a", "b")
+    ]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a bigint, b bigint")
+
+
+def near_pairs_in_blocks(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The same for all pairs of a signature's nodes that are not connected yet.
+
+    The nodes of a signature are dealt into blocks of bounded size and each two blocks
+    meet in a task of their own; only the pairs that pass become rows.  ``members`` has
+    signature, node, component and the number of nodes of the signature.
+    """
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, component, block, n = (table[c].to_numpy() for c in ("node", "component", "block", "n"))
+        profile = binary_values(table["profile"], np.uint8).reshape(-1, PROFILE)
+        apart = table["low"][0].as_py() != table["high"][0].as_py()
+        found = [np.zeros((0, 2), np.int64)]
+        for i in range(len(node) - 1):
+            other = i + 1 + np.flatnonzero((component[i + 1 :] != component[i]) & (~apart | (block[i + 1 :] != block[i])))
+            other = other[near_enough(profile[other], profile[i], n[other], n[i], like)]
+            found.append(np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    blocks = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    profiled = dealt.join(sets.select("node", "n", "profile"), "node")
+    return profiled.groupBy("signature", "low", "high").applyInArrow(meet, "a bigint, b bigint")
+
+
 def compare(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """Of the node pairs (a, b), those whose shingle sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of_a, of_b = batch["of_a"], batch["of_b"]
             keep = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                x, y = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (of_a, of_b))
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
+                x, y = _set_codes(batch["of_a"][i]), _set_codes(batch["of_b"][i])
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep[i] = 100 * common >= like.percent * (len(x) + len(y) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not in ``listed``, before any shuffle.
+
+    The ids are hashed into a bitmap of fixed size that every worker gets.  It lets all
+    listed rows through, and others by chance; a join must follow.
+    """
+    spark = docs.sparkSession
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    rows = (
+        listed.select(place.alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    )
+    bitmap = np.zeros((BITMAP_BITS // 32768 + 1, 4096), np.uint8)
+    for row in rows.toLocalIterator():
+        bitmap[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    # Bucket b holds the places from 32768 (b - 1) + 1 on; place 0 is in bucket 0 or 1.
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for bucket, bit in batches:
+            b, i = bucket.to_numpy(), bit.to_numpy()
+            yield pa.array((shared.value[b, i >> 3] >> (i & 7).astype(np.uint8)) & 1 == 1)
+
+    passes = F.arrow_udf(run, "boolean")
+    return docs.filter(passes(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
 def node_sets(docs: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
-    """The shingles of some nodes, each taken from one document: ``nodes`` has node and doc_id."""
+    """Size, profile and shingles of some nodes, each taken from one document.
+
+    ``nodes`` has node and doc_id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, texts in text_slices(batch["text"]):
                 code, owner, sizes = shingle_sets(texts, like.shingle_words)
                 node = pa.array(set_codes(code, owner, len(texts)).view(np.int64))
-                out = pa.RecordBatch.from_arrays(
-                    [node, packed(code, np.concatenate([[0], np.cumsum(sizes)]))], ["node", "shingles"]
-                )
+                cells = owner * PROFILE + (code >> np.uint64(56)).astype(np.int64)
+                profile = np.bincount(cells, minlength=PROFILE * len(texts)).clip(max=255).astype(np.uint8)
+                columns = [node, pa.array(sizes), packed(profile, np.arange(len(texts) + 1) * PROFILE), _set_bytes(code, sizes)]
+                out = pa.RecordBatch.from_arrays(columns, ["node", "n", "profile", "shingles"])
                 # Another text may carry the same doc_id.
                 yield out.filter(pa.compute.equal(node, batch["wanted"].slice(low, len(texts))))
 
-    wanted = nodes.select("doc_id", F.col("node").alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id").select("wanted", "text")
-    return texts.mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
+    wanted = stored(nodes.select("doc_id", F.col("node").alias("wanted")), "wanted-documents")
+    texts = only_listed(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted)
+    texts = texts.join(wanted, "doc_id").select("wanted", "text")
+    return texts.mapInArrow(run, "node bigint, n bigint, profile binary, shingles binary").dropDuplicates(["node"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -264,43 +373,33 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def similar_links(members: DataFrame, sets: DataFrame, like: Similarity, rounds: int = 3) -> DataFrame:
+def similar_links(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """(node, component) over all links between nodes that share a signature.
 
     First every node is compared with one node of each of its signatures.  A signature
-    whose nodes are then all connected is settled, whatever its size.  For the others a
-    different node is tried, and after ``rounds`` of this all pairs not yet connected
-    are compared, so no link is lost.
+    whose nodes are then all connected is settled, whatever its size.  For the others,
+    all pairs that are not connected yet are compared, so no link is lost.
     """
-    links, labels, open_ = None, None, members
-    for turn in range(rounds + 1):
-        if labels is None:
-            current = open_.withColumn("component", F.col("node"))
-        else:
-            current = open_.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            unsettled = current.groupBy("signature").agg(
-                F.min("component").alias("_low"), F.max("component").alias("_high")
-            )
-            unsettled = unsettled.filter(F.col("_low") != F.col("_high")).select("signature")
-            current = stored(current.join(unsettled, "signature"), "open-signatures")
-            if current.isEmpty():
-                break
-        if turn < rounds:
-            salt = F.xxhash64("node", F.lit(turn))
-            hub = current.groupBy("signature").agg(F.min_by(F.struct("node", "component"), salt).alias("hub"))
-            pairs = current.join(hub, "signature").select("node", "component", "hub.node", "hub.component")
-            pairs = pairs.toDF("x", "x_component", "y", "y_component")
-        else:
-            x = current.select("signature", F.col("node").alias("x"), F.col("component").alias("x_component"))
-            y = current.select("signature", F.col("node").alias("y"), F.col("component").alias("y_component"))
-            pairs = x.join(y, "signature").filter(F.col("x") < F.col("y"))
-        pairs = pairs.filter(F.col("x_component") != F.col("y_component"))
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        found = stored(compare(pairs, sets, like), "similar-pairs")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        open_ = current.select("signature", "node")
-    return labels
+    hub = members.groupBy("signature").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
+    spokes = members.join(hub, "signature").filter(F.col("node") != F.col("hub"))
+    spokes = spokes.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = stored(compare(stored(near_pairs(spokes, sets, like), "near-pairs"), sets, like), "similar-pairs")
+    labels = components(links)
+
+    current = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = current.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
+    )
+    # Two nodes of one signature have been compared already.
+    unsettled = groups.filter((F.col("low") != F.col("high")) & (F.col("members") > 2)).select("signature", "members")
+    open_ = stored(current.join(unsettled, "signature"), "open-signatures")
+    few = open_.filter(F.col("members") <= FEW_NODES)
+    x, y = (few.select("signature", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("a", "b"))
+    pairs = x.join(y, "signature").filter((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
+    near = near_pairs(pairs.select("a", "b").distinct(), sets, like)
+    near = near.union(near_pairs_in_blocks(open_.filter(F.col("members") > FEW_NODES), sets, like))
+    more = compare(stored(near.distinct(), "near-pairs"), sets, like)
+    return components(stored(links.union(more), "similar-pairs"))
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
