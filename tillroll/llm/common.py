@@ -46,6 +46,11 @@ def free_name(taken: list[str], name: str) -> str:
     return name
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` in one struct, so that their names can't clash with others."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def sums_before(df: DataFrame, keys: list[str], order: Column, value: Column, name: str, parts: int = 1024) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one in its group.
 

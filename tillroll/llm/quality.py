@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, free_name, on_workers, stored
+from tillroll.llm.common import documents, on_workers, stored, whole_row
 from tillroll.llm.textwords import (
     first_of_runs,
     mix,
@@ -211,11 +211,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that ``quality_verdicts`` keeps, with their columns as they are."""
     on_workers(docs.sparkSession)
-    counts, kept = free_name(docs.columns, "_counts"), free_name(docs.columns, "_kept")
-    slim = docs.select("lang", "source", text_counts("text").alias(counts))
-    limits = stored(adaptive_limits(stored(slim, "quality-counts"), counts), "quality-limits")
-    measured = docs.withColumn(counts, text_counts("text"))
-    return judge(measured, limits, counts, kept).filter(F.col(kept)).select(*docs.columns)
+    slim = docs.select("lang", "source", text_counts("text").alias("_counts"))
+    limits = stored(adaptive_limits(stored(slim, "quality-counts"), "_counts"), "quality-limits")
+    measured = docs.select(whole_row(docs).alias("_row"), "lang", "source", text_counts("text").alias("_counts"))
+    return judge(measured, limits, "_counts", "_kept").filter("_kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
