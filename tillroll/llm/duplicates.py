@@ -44,6 +44,8 @@ PROFILED_SIZE = 20_000
 #: Up to so many nodes of a signature are paired by a join, more in blocks of bounded size.
 FEW_NODES = 16
 BLOCK_NODES = 512
+#: Different nodes that a group's nodes are compared with in the second round.
+HUBS = 16
 #: Size of the bitmap of wanted documents: 16 MB.
 BITMAP_BITS = 1 << 27
 
@@ -373,26 +375,44 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def similar_links(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """(node, component) over all links between nodes that share a signature.
+def hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
+    """Node pairs (a, b): every node with one node, the hub, of each of its signatures.
 
-    First every node is compared with one node of each of its signatures.  A signature
-    whose nodes are then all connected is settled, whatever its size.  For the others,
-    all pairs that are not connected yet are compared, so no link is lost.
+    Nodes that are connected already are left out.  Signatures of the same nodes have up
+    to ``hubs`` different hubs among them.
     """
-    hub = members.groupBy("signature").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
-    spokes = members.join(hub, "signature").filter(F.col("node") != F.col("hub"))
-    spokes = spokes.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = stored(compare(stored(near_pairs(spokes, sets, like), "near-pairs"), sets, like), "similar-pairs")
-    labels = components(links)
+    rank = F.xxhash64("node", F.pmod("signature", F.lit(hubs)))
+    hub = members.groupBy("signature").agg(F.min_by(F.struct("node", "component"), rank).alias("hub"))
+    spokes = members.join(hub, "signature").filter(F.col("component") != F.col("hub.component"))
+    return spokes.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
-    current = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of signatures whose nodes are not all connected, with the number of members."""
+    current = members.select("signature", "node").join(labels, "node", "left")
+    current = current.withColumn("component", F.coalesce("component", "node"))
     groups = current.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
     )
     # Two nodes of one signature have been compared already.
-    unsettled = groups.filter((F.col("low") != F.col("high")) & (F.col("members") > 2)).select("signature", "members")
-    open_ = stored(current.join(unsettled, "signature"), "open-signatures")
+    groups = groups.filter((F.col("low") != F.col("high")) & (F.col("members") > 2)).select("signature", "members")
+    return stored(current.join(groups, "signature"), "open-signatures")
+
+
+def similar_links(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """(node, component) over all links between nodes that share a signature.
+
+    First every node is compared with one node of each of its signatures, then again with
+    several.  A signature whose nodes are then all connected is settled, whatever its
+    size; hardly any large group of similar documents is left.  For the other signatures,
+    all pairs that are not connected yet are compared, so no link is lost.
+    """
+    links, open_ = None, members.withColumn("component", F.col("node"))
+    for hubs in (1, HUBS):
+        found = compare(stored(near_pairs(hub_pairs(open_, hubs), sets, like), "near-pairs"), sets, like)
+        links = stored(links.union(found) if links else found, "similar-pairs")
+        open_ = unsettled(members, components(links))
+
     few = open_.filter(F.col("members") <= FEW_NODES)
     x, y = (few.select("signature", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("a", "b"))
     pairs = x.join(y, "signature").filter((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
