@@ -110,13 +110,17 @@ def parse_day(c: str | Column) -> Column:
     return F.when(t.rlike(ISO_DAY), F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
 
 
+#: Amounts in cents: wide enough for any 64-bit quantity at any usual price.
+MONEY = "decimal(28,2)"
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact sum of amounts held in cents, returned as a double.
 
     Summing doubles depends on the order of addition, which varies between
     runs and cluster layouts; summing ``decimal(38,2)`` does not.
     """
-    return F.sum(col_of(c).cast("decimal(18,2)")).cast("double")
+    return F.sum(col_of(c).cast(MONEY)).cast("double")
 
 
 def days_between_floor(earlier: str | Column, later: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    null_safe_in,
+    MONEY, null_safe_in,
     parse_decimal,
     parse_invoice_time,
     parse_whole,
@@ -239,12 +239,12 @@ def data_quality_report(clean: DataFrame) -> DataFrame:
         F.count_distinct("Country").alias("unique_countries"),
         F.min("InvoiceDate").alias("first_date"),
         F.max("InvoiceDate").alias("last_date"),
-        F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_rev"),
+        F.sum(F.col("TotalPrice").cast(MONEY)).alias("_rev"),
         null_cells.alias("null_cells"),
     )
     per_invoice = (
         clean.groupBy("Invoice")
-        .agg(F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_t"))
+        .agg(F.sum(F.col("TotalPrice").cast(MONEY)).alias("_t"))
         .agg(F.avg("_t").alias("_aov"))
     )
     return main.withColumns(scalar_row(per_invoice)).select(

@@ -109,15 +109,16 @@ def sku_metadata(clean: DataFrame) -> DataFrame:
     )
     country = (
         clean.filter(F.col("Country").isNotNull())
-        .groupBy("StockCode", "Country")
+        .groupBy(F.col("StockCode").alias("_code"), "Country")
         .agg(F.count(F.lit(1)).alias("_lines"))
-        .groupBy("StockCode")
+        .groupBy("_code")
         .agg(
             F.min_by("Country", F.struct((-F.col("_lines")).alias("a"), F.col("Country").alias("b")))
             .alias("primary_country")
         )
     )
-    return main.join(country, "StockCode", "left").select(
+    # Lines without a code are one group, which has a country too.
+    return main.join(country, F.col("StockCode").eqNullSafe(F.col("_code")), "left").select(
         "StockCode", "Description", "primary_country", "total_revenue"
     )
 
@@ -146,7 +147,8 @@ def inventory_table(
     else:
         tiers = approx_demand_tiers(stats).select("StockCode", "risk_tier")
         tiered = stats.join(tiers, "StockCode")
-    return tiered.join(sku_metadata(clean), "StockCode", "left").select(*INVENTORY_COLUMNS)
+    facts = sku_metadata(clean).withColumnRenamed("StockCode", "_code")
+    return tiered.join(facts, F.col("StockCode").eqNullSafe(F.col("_code")), "left").select(*INVENTORY_COLUMNS)
 
 
 def sorted_for_publishing(inventory: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ meta AS (
       SELECT StockCode, Country,
              row_number() OVER (PARTITION BY StockCode ORDER BY count(*) DESC, Country) AS k
       FROM clean WHERE Country IS NOT NULL GROUP BY StockCode, Country) WHERE k = 1
-  ) c ON m.StockCode = c.StockCode
+  ) c ON m.StockCode IS NOT DISTINCT FROM c.StockCode
 )
 """
 
@@ -70,7 +70,7 @@ SKU_METADATA_SQL = with_clean(f", {_META} SELECT * FROM meta")
 INVENTORY_REPORT_SQL = with_clean(f""", {_STATS}, {_REORDER}, {_TIERS}, {_META}
 SELECT t.StockCode, avg_daily_demand, std_daily_demand, max_daily_demand, total_sold, days_with_sales,
        safety_stock, lead_time_demand, reorder_point, risk_tier, Description, primary_country, total_revenue
-FROM tiers t LEFT JOIN meta m ON t.StockCode = m.StockCode
+FROM tiers t LEFT JOIN meta m ON t.StockCode IS NOT DISTINCT FROM m.StockCode
 """)
 
 # Products per tier of the saved inventory, with an all-tiers row.

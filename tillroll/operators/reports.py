@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import monday_of, parse_day, round_half_even, scalar_row
+from tillroll.functions.exprs import MONEY, monday_of, parse_day, round_half_even, scalar_row
 
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -36,7 +36,7 @@ def _round_money(c: Column) -> Column:
 
 def overview_kpis(clean: DataFrame) -> DataFrame:
     return clean.agg(
-        _round_money(F.coalesce(F.sum(F.col("TotalPrice").cast("decimal(18,2)")), F.lit(0))).alias("revenue"),
+        _round_money(F.coalesce(F.sum(F.col("TotalPrice").cast(MONEY)), F.lit(0))).alias("revenue"),
         F.count_distinct("Invoice").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
         F.count_distinct("StockCode").alias("skus"),
@@ -58,7 +58,7 @@ def approx_overview_kpis(clean: DataFrame, lg_k: int = 14) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("bigint")
 
     return clean.agg(
-        _round_money(F.coalesce(F.sum(F.col("TotalPrice").cast("decimal(18,2)")), F.lit(0))).alias("revenue"),
+        _round_money(F.coalesce(F.sum(F.col("TotalPrice").cast(MONEY)), F.lit(0))).alias("revenue"),
         approx("Invoice").alias("orders"),
         approx("CustomerID").alias("customers"),
         approx("StockCode").alias("skus"),
@@ -89,13 +89,13 @@ def filter_options(clean: DataFrame, customers: DataFrame, inventory: DataFrame)
 def sales_kpis(lines: DataFrame) -> DataFrame:
     """Revenue, invoices, mean invoice value and units of already filtered lines."""
     main = lines.agg(
-        _round_money(F.sum(F.col("TotalPrice").cast("decimal(18,2)"))).alias("_rev"),
+        _round_money(F.sum(F.col("TotalPrice").cast(MONEY))).alias("_rev"),
         F.count_distinct("Invoice").alias("orders"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("items"),
     )
     per_invoice = (
         lines.groupBy("Invoice")
-        .agg(F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_t"))
+        .agg(F.sum(F.col("TotalPrice").cast(MONEY)).alias("_t"))
         .agg(_round_money(F.avg("_t")).alias("avg_order_value"))
     )
     return main.withColumns(scalar_row(per_invoice)).select(
@@ -105,13 +105,13 @@ def sales_kpis(lines: DataFrame) -> DataFrame:
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.date_format("InvoiceDate", "yyyy-MM").alias("YearMonth")).agg(
-        _round_money(F.sum(F.col("TotalPrice").cast("decimal(18,2)"))).alias("revenue")
+        _round_money(F.sum(F.col("TotalPrice").cast(MONEY))).alias("revenue")
     )
 
 
 def _top_by_revenue(lines: DataFrame, key: str, n: int) -> DataFrame:
     totals = lines.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_rev")
+        F.sum(F.col("TotalPrice").cast(MONEY)).alias("_rev")
     )
     top = totals.orderBy(F.col("_rev").desc(), F.col(key).asc()).limit(n)
     w = Window.orderBy(F.col("_rev").desc(), F.col(key).asc())
@@ -132,7 +132,7 @@ def top_countries(lines: DataFrame, n: int = 15) -> DataFrame:
 def revenue_by_weekday(lines: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(x) for x in WEEKDAY_NAMES])
     return lines.groupBy("DayOfWeek").agg(
-        _round_money(F.sum(F.col("TotalPrice").cast("decimal(18,2)"))).alias("revenue")
+        _round_money(F.sum(F.col("TotalPrice").cast(MONEY))).alias("revenue")
     ).select(
         F.col("DayOfWeek").cast("int").alias("DayOfWeek"),
         F.element_at(names, F.col("DayOfWeek") + 1).alias("day_name"),
@@ -143,7 +143,7 @@ def revenue_by_weekday(lines: DataFrame) -> DataFrame:
 def seasonality_pivot(lines: DataFrame) -> DataFrame:
     """Year × month revenue with all twelve month columns, 0 where empty."""
     piv = lines.groupBy("Year").pivot("Month", list(range(1, 13))).agg(
-        F.sum(F.col("TotalPrice").cast("decimal(18,2)"))
+        F.sum(F.col("TotalPrice").cast(MONEY))
     )
     return piv.select(
         F.col("Year").cast("int").alias("Year"),

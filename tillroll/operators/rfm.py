@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    days_between_floor,
+    MONEY, days_between_floor,
     money_sum,
     quintile_bin,
     round_half_even,
@@ -177,7 +177,7 @@ def customer_features(clean: DataFrame) -> DataFrame:
     lines winning and ties going to the smallest text.
     """
     invoices = clean.groupBy("CustomerID", "Invoice").agg(
-        F.sum(F.col("TotalPrice").cast("decimal(18,2)")).alias("_t"),
+        F.sum(F.col("TotalPrice").cast(MONEY)).alias("_t"),
         F.sum("Quantity").alias("_q"),
     )
     per_customer = invoices.groupBy("CustomerID").agg(
@@ -261,7 +261,7 @@ def country_segments(table: DataFrame, features: DataFrame) -> DataFrame:
     )
     counts = joined.groupBy("Country", "Segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum(F.col("Monetary").cast("decimal(18,2)")).alias("_rev"),
+        F.sum(F.col("Monetary").cast(MONEY)).alias("_rev"),
     )
     totals = counts.groupBy("Country").agg(F.sum("customers").alias("_all")).withColumnRenamed(
         "Country", "_country"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    monday_of,
+    MONEY, monday_of,
     money_sum,
     parse_day,
     round_half_even,
@@ -56,10 +56,12 @@ def weekly_sales(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def top_products(clean: DataFrame, top_n: int = 50) -> DataFrame:
     """The ``top_n`` StockCodes by total revenue (ties by code), one row each.
 
+    Lines without a code are no product and take no place.
+
     ``orderBy().limit()`` plans as a distributed top-k: each partition keeps
     its best ``top_n`` and only those reach the final task.
     """
-    totals = clean.groupBy("StockCode").agg(money_sum("TotalPrice").alias("_total"))
+    totals = clean.filter(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(money_sum("TotalPrice").alias("_total"))
     return totals.orderBy(F.col("_total").desc(), F.col("StockCode").asc()).limit(top_n).select(
         "StockCode"
     )
@@ -99,15 +101,15 @@ def rolling_features(
 ) -> DataFrame:
     """Trailing mean, sample std and max over the previous w rows, current row excluded.
 
-    The mean is taken from the exact sum in cents, so it rounds the same way
+    The mean is the exact sum, as a double, over the count, so it is the same
     whatever order the values were added in.
     """
     base = _series_window(keys)
     cols = {}
     for w in windows:
         frame = base.rowsBetween(-w, -1)
-        cents = (F.sum(F.col(target).cast("decimal(18,2)")).over(frame) * 100).cast("double")
-        cols[f"roll_mean_{w}d"] = F.rint(F.try_divide(cents, F.count(target).over(frame))) / F.lit(100.0)
+        total = F.sum(F.col(target).cast(MONEY)).over(frame).cast("double")
+        cols[f"roll_mean_{w}d"] = round_half_even(F.try_divide(total, F.count(target).over(frame)), 2)
         cols[f"roll_std_{w}d"] = round_half_even(F.stddev_samp(target).over(frame), 2)
         cols[f"roll_max_{w}d"] = round_half_even(F.max(target).over(frame), 2)
     return series.withColumns(cols)

@@ -21,7 +21,7 @@ COUNTRY_DAILY_SALES_SQL = with_clean(
 # Daily revenue and units of the 50 products with most revenue.
 SKU_DAILY_SALES_SQL = with_clean("""
 , top AS (
-  SELECT StockCode FROM clean GROUP BY StockCode
+  SELECT StockCode FROM clean WHERE StockCode IS NOT NULL GROUP BY StockCode
   ORDER BY sum(CAST(TotalPrice AS DECIMAL(18,2))) DESC, StockCode LIMIT 50
 )
 SELECT StockCode, Date AS ds, sum(CAST(TotalPrice AS DECIMAL(18,2)))::DOUBLE AS y,
@@ -49,8 +49,8 @@ def _rolling(target: str, part: str) -> str:
     cols = []
     for w in (7, 14, 28):
         frame = f"OVER ({part} ORDER BY ds ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING)"
-        cols.append(f"round_even((sum(CAST({target} AS DECIMAL(18,2))) {frame} * 100)::DOUBLE"
-                    f" / count({target}) {frame}, 0) / 100 AS roll_mean_{w}d")
+        cols.append(f"round_even((sum(CAST({target} AS DECIMAL(18,2))) {frame})::DOUBLE"
+                    f" / count({target}) {frame} * 100, 0) / 100 AS roll_mean_{w}d")
         cols.append(f"round_even(stddev_samp({target}) {frame} * 100, 0) / 100 AS roll_std_{w}d")
         cols.append(f"round_even(max({target}) {frame} * 100, 0) / 100 AS roll_max_{w}d")
     return ",\n       ".join(cols)

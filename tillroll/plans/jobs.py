@@ -3,8 +3,9 @@
 The folder holds the raw sources (``invoice_lines``, ``archive_lines``) and
 the saved tables that reports, lookups and monitoring read
 (``customer_scores``, ``forecast_rows``, ``sku_inventory``, ``metric_runs``),
-one Parquet table each.  Every job returns a lazy DataFrame; nothing runs
-until it is written or collected.
+one Parquet table each.  Jobs that make a table for others to use write it and
+return what was written; models are trained when their job is called; other
+jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from tillroll.sources.tables import (
     fresh_folder,
     materialized,
     plan_fingerprint,
+    published,
     read_table,
     spread_if_narrow,
 )
@@ -153,11 +155,11 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_table(clean_transactions(spark, data_dir))
+    return published(rfm.rfm_table(clean_transactions(spark, data_dir)), "rfm_table")
 
 
 def rfm_table_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_table_by_value(clean_transactions(spark, data_dir))
+    return published(rfm.rfm_table_by_value(clean_transactions(spark, data_dir)), "rfm_table_by_value")
 
 
 def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +260,8 @@ def sku_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.inventory_table(clean_transactions(spark, data_dir))
+    report = inventory.inventory_table(clean_transactions(spark, data_dir))
+    return published(inventory.sorted_for_publishing(report), "inventory_report")
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -612,7 +615,7 @@ def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model, _ = _churn_trees(spark, data_dir)
-    return churn.score_customers(_customers(spark, data_dir), model)
+    return published(churn.score_customers(_customers(spark, data_dir), model), "churn_scores")
 
 
 def churn_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -675,7 +678,7 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.forecast_table(read_table(spark, data_dir, "forecast_rows"))
+    return published(forecasting.forecast_table(read_table(spark, data_dir, "forecast_rows")), "forecast_table")
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -684,7 +687,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = cut_lineage(daily.select("series", "ds", "y"))
     filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
     fits = forecasting.forecast_series(filled, mode="fallback")
-    return forecasting.published_forecast(daily, fits).drop("series")
+    return published(forecasting.published_forecast(daily, fits).drop("series"), "revenue_forecast")
 
 
 def country_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 
@@ -76,7 +78,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table for later use, and read back.
+
+    Every run leaves a version of its own under ``published/name`` of the shared
+    folder, named by its time, so those who read the last one are not disturbed.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = os.path.join(work_root(df.sparkSession), "published", name, f"{now}-{uuid.uuid4().hex[:6]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """Each path with a checksum of its files' names, sizes and times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sig = []
@@ -84,10 +99,12 @@ def _signature(spark: SparkSession, paths: list[str]) -> tuple:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         fs = hp.getFileSystem(conf)
         if fs.exists(hp):
-            summary = fs.getContentSummary(hp)
-            sig.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hp).getModificationTime()))
+            # Only the listing is read, not the files' content.
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+            files = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+            sig.append((p, *files.first()))
         else:
-            sig.append((p, None, None, None))
+            sig.append((p, None, None))
     return tuple(sig)
 
 
@@ -123,7 +140,8 @@ def materialized(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    table = spark.read.parquet(path)
+    # Without a row there is no file to take the columns from.
+    table = spark.read.schema(plan.schema).parquet(path)
     if partition_by:
         rest = [c for c in table.columns if c not in partition_by]
         table = table.select(*rest, *partition_by)
