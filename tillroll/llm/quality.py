@@ -127,7 +127,8 @@ def text_counts(text: str) -> Column:
         for column in batches:
             yield measure(column)
 
-    return F.arrow_udf(run, STATS_TYPE)(F.col(text))
+    # Marked so, Spark doesn't measure a text again for a filter on the result.
+    return F.arrow_udf(run, STATS_TYPE).asNondeterministic()(F.col(text))
 
 
 def measures(counts: str) -> dict[str, Column]:
