@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from tillroll.llm.textwords import text_slices, words_of
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-#: The tokenizer's words of this many distinct spellings are kept between batches.
+#: The ids of this many distinct words are kept between batches and tasks.
 CACHE_WORDS = 1_000_000
 
 PIECES = "doc_id bigint, start bigint, length int, ids_crc32 bigint, doc_tokens bigint"
@@ -60,7 +62,7 @@ class WordTokenizer:
             new = [e.ids for e in self.tokenizer.encode_batch_fast([spell(i) for i in first[~known]], add_special_tokens=False)]
             sizes = np.fromiter(map(len, new), np.int64, len(new))
             entry = np.arange(len(new)) + len(self.bounds) - 1
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
             self.codes = np.insert(self.codes, at[~known], unique[~known])
             self.entry = np.insert(self.entry, at[~known], entry)
@@ -80,6 +82,12 @@ class WordTokenizer:
         return ids, total[np.concatenate([[0], last + np.arange(1, len(texts) + 1)])]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The worker's tokenizer, with the words it learned in earlier tasks."""
+    return WordTokenizer(vocabulary)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pieces of every document: doc_id, start, length, checksum of its ids, ids of the document."""
     spark = docs.sparkSession
@@ -88,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary.value)
+        tokenizer = word_tokenizer(vocabulary.value)
         for batch in batches:
             for low, texts in text_slices(batch["text"]):
                 ids, bounds = tokenizer.documents(texts)
