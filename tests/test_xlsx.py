@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from tillroll.plans.jobs import ingest_exported_workbooks
 from tillroll.sources.xlsx import read_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -72,3 +73,30 @@ def test_missing_columns_name_the_workbook(spark):
               [("Sheet1", _sheet([(1, [_cell("A1", "Invoice", "inlineStr")])]))], [])
     with pytest.raises(Exception, match="broken.xlsx"):
         read_workbooks(spark, folder).collect()
+
+
+def test_numbers_are_plain_and_empty_rows_left_out(spark):
+    header = [_cell(f"{c}1", name, "inlineStr") for c, name in zip(
+        "ABCDEFGH", ["Country", " Invoice ", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "Customer ID"])]
+    sheet = _sheet([
+        (1, header),
+        (2, [_cell("B2", "489434.0"), _cell("D2", " padded ", "inlineStr"), _cell("E2", "1E+17"),
+             _cell("F2", "44564.999994", style="1"), _cell("G2", "2.5499999999999998"), _cell("H2", "", "inlineStr")]),
+        (3, ['<c r="A3" s="1"/>', _cell("B3", "", "inlineStr")]),
+        (7, [_cell("E7", "-0.00001")]),
+    ])
+    folder = tempfile.mkdtemp(prefix="books-")
+    _workbook(os.path.join(folder, "a.xlsx"), [("Lines", sheet), ("Empty", _sheet([]))], [])
+    first, last = sorted(read_workbooks(spark, folder).collect(), key=lambda r: r.row_num)
+    assert first[:8] == ("489434", None, " padded ", "100000000000000000", "2022-01-03 23:59:59", "2.55", None, None)
+    assert (last.row_num, last.Quantity) == (7, "-0.00001")
+
+
+def test_exported_workbooks_are_written_as_one_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = ingest_exported_workbooks(spark, folder)
+    files = spark.read.parquet(os.path.join(folder, "workbook_files.parquet"))
+    assert lines.inputFiles()
+    assert lines.select("source_file", "loaded_at").distinct().count() == files.count()
+    assert lines.select("source_file", "sheet_name", "row_num").distinct().count() == lines.count()
+    assert lines.filter("InvoiceDate rlike '^[0-9.]+$' or trim(Invoice) = 'Invoice'").count() == 0

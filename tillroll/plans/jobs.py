@@ -48,6 +48,7 @@ from tillroll.sources.tables import (
 )
 from tillroll.schemas import CLEAN_COLUMNS
 from tillroll.sources.workbooks import stack_sources
+from tillroll.sources.xlsx import workbook_lines
 
 RAW_SOURCES = ("invoice_lines", "archive_lines")
 
@@ -60,6 +61,11 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sources({name: read_table(spark, data_dir, name) for name in RAW_SOURCES})
 
 
+def ingest_exported_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of the exported workbooks in ``workbook_files`` as one raw line table, written for later jobs."""
+    return published(workbook_lines(read_table(spark, data_dir, "workbook_files")), "workbook_lines")
+
+
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sheets alone, in the raw layout."""
     return stack_sources({"invoice_lines": read_table(spark, data_dir, "invoice_lines")})
