@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from tillroll.functions.ranking import exact_percentiles
 from tillroll.operators import clustering, metrics, monitoring
 from tillroll.plans import jobs
 
@@ -78,3 +79,11 @@ def test_kmeans_inertia_close_to_independent_best(spark, data_root):
     d = ((x[:, None, :] - centres[None]) ** 2).sum(2)
     own = d[np.arange(len(x)), np.searchsorted(np.unique(labels), labels)]
     assert np.all(own <= d.min(axis=1) + 1e-9)
+
+
+def test_exact_percentiles_interpolate_per_group(spark):
+    values = {"a": [5.0, 1.0, 1.0, 2.0, 9.0, 9.0], "b": [3.5], "c": [0.0, -1.0, 4.0, 4.0]}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("a", None)]
+    cuts = exact_percentiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", {"low": 0.3, "mid": 0.5, "top": 1.0})
+    found = {r.g: (r.low, r.mid, r.top) for r in cuts.collect()}
+    assert found == {g: pytest.approx(tuple(np.quantile(vs, [0.3, 0.5, 1.0]))) for g, vs in values.items()}

@@ -143,3 +143,27 @@ def running_totals(
         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums],
         F.coalesce(F.col("_next_loc"), F.col("_next_first")).alias(f"next_{order}"),
     )
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, fractions: dict[str, float]) -> DataFrame:
+    """Per ``group`` (few, never null), each named percentile of ``value``, interpolated; nulls don't count.
+
+    Works on one row per distinct value and its running count, so no task holds
+    all the values of a group.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_totals(counts, group, value, ["_n"])
+    totals = upto.groupBy(group).agg(F.sum("_n").alias("_total"))
+
+    def cut(fraction: float) -> Column:
+        position = (F.col("_total") - 1) * F.lit(fraction)
+        low, high = F.floor(position), F.ceil(position)
+        between = (high - position) * F.col(value) + (position - low) * F.col(f"next_{value}")
+        here = (low < F.col("cum__n")) & (low >= F.col("cum__n") - F.col("_n"))
+        return F.max(F.when(here, F.when(high < F.col("cum__n"), F.col(value)).otherwise(between)))
+
+    return (
+        upto.join(F.broadcast(totals), group)
+        .groupBy(group)
+        .agg(*[cut(fraction).alias(name) for name, fraction in fractions.items()])
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import money_sum, round_half_even, round_whole, scalar_row
+from tillroll.functions.ranking import exact_percentiles
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +64,8 @@ def _tier(value: Column, high: Column, mid: Column) -> Column:
 
 def demand_cuts(stats: DataFrame) -> DataFrame:
     """One row: exact 75th and 50th percentiles of mean daily demand, interpolated."""
-    return stats.agg(
-        F.percentile("avg_daily_demand", [0.75, 0.5]).alias("_cuts")
-    ).select(F.col("_cuts")[0].alias("_p75"), F.col("_cuts")[1].alias("_p50"))
+    demand = stats.select(F.lit(0).alias("_all"), "avg_daily_demand")
+    return exact_percentiles(demand, "_all", "avg_daily_demand", {"_p75": 0.75, "_p50": 0.5}).drop("_all")
 
 
 def inventory_risk_tiers(stats: DataFrame) -> DataFrame:

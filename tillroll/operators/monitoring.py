@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import scalar_row
 from pyspark.sql import types as T
 
-from tillroll.functions.ranking import global_row_number, running_totals
+from tillroll.functions.ranking import exact_percentiles, global_row_number, running_totals
 from tillroll.operators.metrics import performance_by_side
 from tillroll.session import ship_package
 
@@ -245,38 +245,34 @@ def data_drift(split: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def data_quality_profile(split: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
+def data_quality_profile(split: DataFrame, columns: list[str]) -> DataFrame:
     """Per column and side: rows, missing, distinct, moments, quartiles, extremes, mode.
 
-    Exact quartiles (``percentile``) and the mode keep a count per distinct value
-    of each column and side; with ``exact=False`` the quartiles come from
-    ``percentile_approx`` and the distinct count from a HyperLogLog sketch, both
-    of fixed size, for tables with very many distinct values.
+    The quartiles and the mode come from one row per distinct value, so no task holds
+    a whole column.
     """
     stacked = split.select(
         "side",
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_e"),
-    ).select("_e.column", "side", "_e.value")
-    if exact:
-        quartiles = [F.percentile("value", q) for q in (0.25, 0.5, 0.75)]
-        distinct = F.count_distinct("value")
-    else:
-        quartiles = [F.percentile_approx("value", q, 10_000).cast("double") for q in (0.25, 0.5, 0.75)]
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("bigint")
-    return stacked.groupBy("column", "side").agg(
+    ).select(F.concat_ws("/", "side", "_e.column").alias("_group"), "_e.column", "side", "_e.value")
+    moments = stacked.groupBy("_group", "column", "side").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("missing"),
-        distinct.alias("distinct"),
+        F.count_distinct("value").alias("distinct"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quartiles[0].alias("p25"),
-        quartiles[1].alias("p50"),
-        quartiles[2].alias("p75"),
         F.max("value").alias("max"),
-        F.mode("value", True).alias("most_common"),
+    )
+    by_value = stacked.filter(F.col("value").isNotNull()).groupBy("_group", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Of equally common values, the smallest.
+    common = by_value.groupBy("_group").agg(F.max(F.struct("_n", (-F.col("value")).alias("_minus"))).alias("_most"))
+    quartiles = exact_percentiles(stacked, "_group", "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return moments.join(common, "_group", "left").join(quartiles, "_group", "left").select(
+        "column", "side", "rows", "missing", "distinct", "mean", "std", "min", "p25", "p50", "p75", "max",
+        (-F.col("_most._minus")).alias("most_common"),
     )
 
 

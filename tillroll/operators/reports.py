@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import MONEY, monday_of, parse_day, round_half_even, scalar_row
+from tillroll.functions.ranking import exact_percentiles
 
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -295,7 +296,8 @@ def inventory_kpis(inventory: DataFrame) -> DataFrame:
 
 def demand_without_outliers(inventory: DataFrame, q: float = 0.95) -> DataFrame:
     """Products with mean demand strictly below its q-th percentile (interpolated)."""
-    cut = inventory.agg(F.percentile("avg_daily_demand", q).alias("_p"))
+    demand = inventory.select(F.lit(0).alias("_all"), "avg_daily_demand")
+    cut = exact_percentiles(demand, "_all", "avg_daily_demand", {"_p": q}).drop("_all")
     return inventory.withColumns(scalar_row(cut)).filter(F.col("avg_daily_demand") < F.col("_p")).drop("_p")
 
 

@@ -267,7 +267,7 @@ def country_segments(table: DataFrame, features: DataFrame) -> DataFrame:
         "Country", "_country"
     )
     return (
-        counts.join(F.broadcast(totals), counts["Country"].eqNullSafe(F.col("_country")))
+        counts.join(totals, counts["Country"].eqNullSafe(F.col("_country")))
         .select(
             "Country", "Segment", "customers",
             (F.col("customers") / F.col("_all")).alias("share"),

@@ -45,6 +45,7 @@ from tillroll.sources.tables import (
     published,
     read_table,
     spread_if_narrow,
+    table_path,
 )
 from tillroll.schemas import CLEAN_COLUMNS
 from tillroll.sources.workbooks import stack_sources
@@ -457,7 +458,8 @@ def reference_current_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.monitored_columns_table(_customers(spark, data_dir))
+    """The columns that drift checks watch, from the schema of the stored table itself."""
+    return monitoring.monitored_columns_table(spark.read.parquet(table_path(data_dir, "customer_scores")))
 
 
 def _split(spark: SparkSession, data_dir: str):
@@ -661,13 +663,10 @@ def _filled_saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_rows(fits: DataFrame) -> DataFrame:
-    rows = fits.filter(F.col("kind").isin("fitted", "forecast")).select(
-        "series", "ds", "yhat", "yhat_lower", "yhat_upper", "kind"
+    failed = (F.col("kind") == "model") & (F.col("model_type") == "failed")
+    return fits.filter(F.col("kind").isin("fitted", "forecast") | failed).select(
+        "series", "ds", "yhat", "yhat_lower", "yhat_upper", F.when(failed, "failed").otherwise(F.col("kind")).alias("kind")
     )
-    failed = fits.filter((F.col("kind") == "model") & (F.col("model_type") == "failed")).select(
-        "series", "ds", "yhat", "yhat_lower", "yhat_upper", F.lit("failed").alias("kind")
-    )
-    return rows.unionByName(failed)
 
 
 def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
