@@ -50,6 +50,22 @@ def test_many_rare_words_are_counted_in_groups(spark, monkeypatch):
     test_single_word_scores_and_counts(spark)
 
 
+def test_scores_do_not_depend_on_what_fits_in_the_filter(spark, monkeypatch):
+    docs = spark.createDataFrame(make_rows(), SCHEMA).repartition(4)
+
+    def scores():
+        return sorted((str(r.doc_id), r.n_tokens, r.score) for r in scoring.score_documents(docs, held_out()).collect())
+
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 16)
+    want = scores()
+    # A full filter finds a digit too many now and then; the smallest one holds almost nothing.
+    for bits, close in ((1 << 14, 0.03), (1 << 10, 1e-6)):
+        monkeypatch.setattr(scoring, "FILTER_BITS", bits)
+        got = scores()
+        assert [r[:2] for r in got] == [r[:2] for r in want]
+        assert [r[2] for r in got] == pytest.approx([r[2] for r in want], rel=close)
+
+
 def test_probabilities_add_up_to_one_at_most(spark):
     rows = make_rows()
     model = scoring.learn(spark.createDataFrame(rows, SCHEMA))

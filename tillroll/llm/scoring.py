@@ -5,7 +5,9 @@ count is quantised to its number of binary digits and entered into a Bloom filte
 once per digit; how many of these entries are found again gives the count back, at a
 fraction of a table's size.  The filter is cut into segments by hash.  Every segment is
 built where its n-grams are counted and takes the most frequent ones that fit, so the
-filter has a fixed size, small enough to give every worker a copy.
+filter has a fixed size, small enough to give every worker a copy.  N-grams that did not
+fit are counted where all their occurrences meet, in groups by hash, and are scored there
+with the same quantised counts; so the scores don't depend on what fits.
 
 The base score needs exact word counts.  Only a bounded list of frequent words is sent
 to the workers for it; other words meet their counts in groups by hash.
@@ -14,6 +16,7 @@ to the workers for it; other words meet their counts in groups by hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +65,29 @@ def counted(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return codes[order][starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
+def digits_of(counts: np.ndarray) -> np.ndarray:
+    """Binary digits of each count, 0 for 0."""
+    return np.frexp(counts.astype(np.float64))[1].astype(np.int64)
+
+
+def at_least(digits: np.ndarray) -> np.ndarray:
+    """The smallest count with so many binary digits."""
+    return np.where(digits > 0, 2.0 ** (digits - 1), 0)
+
+
+def at_most(digits: np.ndarray) -> np.ndarray:
+    """The largest count with so many binary digits."""
+    return 2.0**digits - 1
+
+
 class CountFilter:
-    """Quantised counts by code: ``segments`` has one row of bytes per bucket."""
+    """Quantised counts by code: ``segments`` has one row of bytes per bucket.
 
-    def __init__(self, segments: np.ndarray):
-        self.segments = segments
+    N-grams whose count has at most ``left_out`` digits did not fit in their bucket's segment.
+    """
+
+    def __init__(self, segments: np.ndarray, left_out: np.ndarray):
+        self.segments, self.left_out = segments, left_out
 
     @staticmethod
     def segment_bytes(buckets: int) -> int:
@@ -80,19 +101,20 @@ class CountFilter:
         return [((hashed + np.uint64(i) * step) % np.uint64(size)).astype(np.int64) for i in range(HASHES)]
 
     @classmethod
-    def segment(cls, codes: np.ndarray, counts: np.ndarray, buckets: int) -> bytes:
-        """The segment of one bucket, from its n-grams."""
-        size = cls.segment_bytes(buckets) * 8
-        digits = np.floor(np.log2(counts)).astype(np.int64) + 1
-        order = np.argsort(-counts, kind="stable")
+    def segment(cls, codes: np.ndarray, counts: np.ndarray, width: int) -> tuple[bytes, int]:
+        """A segment of ``width`` bytes from its n-grams, and the digits up to which they are left out."""
+        size = width * 8
+        digits = digits_of(counts)
+        # Entries that n-grams with at least 1, 2, ... digits need together.
+        needed = np.cumsum(np.bincount(digits, weights=digits, minlength=2)[::-1])[::-1][1:]
         # At this load, half of the bits are set.
-        order = order[np.cumsum(digits[order]) <= size * np.log(2) / HASHES]
-        codes, digits = codes[order], digits[order]
+        left_out = int(np.count_nonzero(needed > size * np.log(2) / HASHES))
+        codes, digits = codes[digits > left_out], digits[digits > left_out]
         flags = np.zeros(size, np.uint8)
         for digit in range(1, int(digits.max(initial=0)) + 1):
             for places in cls.bits(codes[digits >= digit], digit, size):
                 flags[places] = 1
-        return np.packbits(flags, bitorder="little").tobytes()
+        return np.packbits(flags, bitorder="little").tobytes(), left_out
 
     def digits(self, codes: np.ndarray) -> np.ndarray:
         """Binary digits of the count of each code, 0 if it was not entered."""
@@ -111,15 +133,35 @@ class CountFilter:
             digit += 1
         return found
 
+    def settles(self, codes: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Whether the ``digits`` found for each code are its count's, and not those of one left out."""
+        left_out = self.left_out[(codes % np.uint64(len(self.left_out))).astype(np.int64)]
+        return (left_out == 0) | (digits > left_out)
+
+
+@dataclass
+class Lookup:
+    """What the model tells of each token.
+
+    ``score`` is the log10 probability without the terms that are still open: the count of
+    an ``open_word``, and the count of an ``open_pair`` together with ``prior``.
+    """
+
+    score: np.ndarray
+    open_word: np.ndarray
+    pair: np.ndarray
+    open_pair: np.ndarray
+    prior: np.ndarray
+
 
 class WordModel:
     """Totals, the counts of frequent words, and the filter for all other counts."""
 
-    def __init__(self, tokens: int, words: int, codes: np.ndarray, counts: np.ndarray, segments: np.ndarray):
+    def __init__(self, tokens: int, words: int, codes: np.ndarray, counts: np.ndarray, filter: CountFilter):
         self.tokens, self.words = tokens, words
         order = np.argsort(codes)
         self.codes, self.counts = codes[order], counts[order]
-        self.filter = CountFilter(segments)
+        self.filter = filter
 
     def frequent(self, codes: np.ndarray) -> np.ndarray:
         """Exact counts; 0 for words that are not frequent."""
@@ -128,8 +170,8 @@ class WordModel:
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return np.where(self.codes[at] == codes, self.counts[at], 0)
 
-    def log_probabilities(self, code: np.ndarray, exact: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it.
+    def look_up(self, code: np.ndarray, exact: np.ndarray) -> Lookup:
+        """Each token's probability after the token before it, as far as the filter has the counts.
 
         Follower counts are rounded down and the count of the word before is rounded
         up, so the probabilities of all followers don't add up to more than one.
@@ -138,15 +180,25 @@ class WordModel:
         count = exact[first].astype(np.float64)
         rare = np.flatnonzero(count == 0)
         digits = self.filter.digits(unique[rare])
-        low, high = count, count.copy()
-        low[rare] = np.where(digits > 0, 2.0 ** (digits - 1), 0)
-        high[rare] = np.where(digits > 0, 2.0**digits - 1, 0)
-        alone = ((low + 1) / (self.tokens + self.words + 1))[inverse]
-        before = np.concatenate([self.frequent(np.array([END])), high[inverse][:-1]])
-        pairs, back = np.unique(pair_codes(code), return_inverse=True)
-        digits = self.filter.digits(pairs)[back]
-        together = np.minimum(np.where(digits > 0, 2.0 ** (digits - 1), 0), before)
-        return np.log10((together + PRIOR_WORDS * alone) / (before + PRIOR_WORDS))
+        low, high, open_word = count, count.copy(), np.zeros(len(count), bool)
+        low[rare], high[rare] = at_least(digits), at_most(digits)
+        open_word[rare] = ~self.filter.settles(unique[rare], digits)
+        open_word = open_word[inverse]
+        prior = PRIOR_WORDS * ((low + 1) / (self.tokens + self.words + 1))[inverse]
+        # The last token is an end, which also stands before the first.
+        before, open_before = np.roll(high[inverse], 1), np.roll(open_word, 1)
+        pair = pair_codes(code)
+        unique, inverse = np.unique(pair, return_inverse=True)
+        digits = self.filter.digits(unique)
+        open_pair = ~self.filter.settles(unique, digits)[inverse] | open_word | open_before
+        together = np.minimum(at_least(digits)[inverse], before)
+        score = np.where(open_pair, 0, np.log10(together + prior))
+        score -= np.where(open_before, 0, np.log10(before + PRIOR_WORDS))
+        return Lookup(score, open_word, pair, open_pair, prior)
+
+    def log_probabilities(self, code: np.ndarray, exact: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the token before it, without open terms."""
+        return self.look_up(code, exact).score
 
 
 def learn(texts: DataFrame) -> WordModel:
@@ -154,9 +206,11 @@ def learn(texts: DataFrame) -> WordModel:
     spark = texts.sparkSession
     on_workers(spark)
     buckets = bucket_count(spark)
+    width = CountFilter.segment_bytes(buckets)
 
-    def sent(kind: int, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        codes, counts = counted(codes)
+    def sent(kind: int, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        codes, counts = counted(np.concatenate(held))
+        held.clear()
         # Most n-grams occur once; these travel without a count.
         for own in (counts == 1, counts > 1):
             c, n = codes[own], counts[own].astype(np.uint32)
@@ -183,12 +237,12 @@ def learn(texts: DataFrame) -> WordModel:
                 pairs.append(pair_codes(code))
                 held += len(code)
                 if held >= COUNTED_TOGETHER:
-                    yield from sent(0, np.concatenate(words))
-                    yield from sent(1, np.concatenate(pairs))
-                    words, pairs, held = [], [], 0
+                    yield from sent(0, words)
+                    yield from sent(1, pairs)
+                    held = 0
         if held:
-            yield from sent(0, np.concatenate(words))
-            yield from sent(1, np.concatenate(pairs))
+            yield from sent(0, words)
+            yield from sent(1, pairs)
 
     def total(table: pa.Table) -> pa.Table:
         kind = table["kind"].to_numpy()
@@ -203,31 +257,54 @@ def learn(texts: DataFrame) -> WordModel:
         top = np.argsort(-n, kind="stable")[: max(1, FREQUENT_WORDS // buckets)]
         rest = np.ones(len(words), bool)
         rest[top] = False
-        segment = CountFilter.segment(np.concatenate([words[rest], pairs]), np.concatenate([n[rest], m]), buckets)
-        row = [table["bucket"][0].as_py(), int(n.sum()), len(n), words[top].tobytes(), n[top].tobytes(), segment]
-        types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        names = ["bucket", "tokens", "words", "codes", "counts", "segment"]
+        segment, left_out = CountFilter.segment(np.concatenate([words[rest], pairs]), np.concatenate([n[rest], m]), width)
+        row = [table["bucket"][0].as_py(), int(n.sum()), len(n), words[top].tobytes(), n[top].tobytes(), segment, left_out]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
+        names = ["bucket", "tokens", "words", "codes", "counts", "segment", "left_out"]
         return pa.table([pa.array([v], t) for v, t in zip(row, types)], names)
 
     grams = texts.select("text").mapInArrow(run, "bucket int, kind int, codes binary, counts binary")
     parts = stored(
         grams.groupBy("bucket").applyInArrow(
-            total, "bucket int, tokens bigint, words bigint, codes binary, counts binary, segment binary"
+            total, "bucket int, tokens bigint, words bigint, codes binary, counts binary, segment binary, left_out int"
         ),
         "word-counts",
     )
-    segments = np.zeros((buckets, CountFilter.segment_bytes(buckets)), np.uint8)
+    segments = np.zeros((buckets, width), np.uint8)
+    left_out = np.zeros(buckets, np.int64)
     tokens, words, codes, counts = 0, 0, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     # One row per bucket; together they have the fixed size of the filter and the word list.
     for row in parts.toLocalIterator():
-        segments[row.bucket] = np.frombuffer(row.segment, np.uint8)
+        segments[row.bucket], left_out[row.bucket] = np.frombuffer(row.segment, np.uint8), row.left_out
         tokens, words = tokens + row.tokens, words + row.words
         codes.append(np.frombuffer(row.codes, np.uint64))
         counts.append(np.frombuffer(row.counts, np.int64))
-    return WordModel(tokens, words, np.concatenate(codes), np.concatenate(counts), segments)
+    return WordModel(tokens, words, np.concatenate(codes), np.concatenate(counts), CountFilter(segments, left_out))
 
 
 SCORED = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+#: What texts ask of a bucket; the rows that ask have nothing in the columns of ``SCORED``.
+ASKED = "bucket int, codes binary, pairs binary, priors binary, asks binary, first bigint"
+#: What a bucket answers to a text; the answers to many texts travel as one value.
+ANSWER = np.dtype([("row", np.int64), ("n_known", np.int32), ("base", np.float64), ("score", np.float64)])
+
+
+def asks_of(table: pa.Table) -> np.ndarray:
+    """Twice the row of the text that asks, plus one if it is learned from."""
+    own = binary_values(table["asks"], np.uint32)
+    sizes = pa.compute.binary_length(table["asks"]).to_numpy() // own.itemsize
+    return own + 2 * np.repeat(table["first"].to_numpy(), sizes)
+
+
+def learned_counts(codes: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """For each code, how many of its occurrences are in texts that are learned from."""
+    order = np.argsort(codes)
+    starts = first_of_runs(codes[order])
+    counts = np.zeros(len(codes), np.int64)
+    if len(starts):
+        sums = np.add.reduceat(asks[order] & 1, starts)
+        counts[order] = np.repeat(sums, np.diff(np.append(starts, len(order))))
+    return counts
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -241,6 +318,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     slim = docs.select(F.col("doc_id").cast("bigint"), "text", held_out.alias("held_out"))
     model = learn(slim.filter(~F.col("held_out")))
     shared, buckets = spark.sparkContext.broadcast(model), bucket_count(spark)
+    outcomes = model.tokens + model.words + 1
+    names = [c.split()[0] for c in f"{ASKED}, {SCORED}".split(", ")]
+    scored = names[-len(SCORED.split(", ")) :]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -253,12 +333,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 exact = model.frequent(code)
                 rows = next_row + np.arange(n)
                 next_row += n
-                open_ = np.flatnonzero(exact == 0)
-                bucket = (code[open_] % np.uint64(buckets)).astype(np.int64)
-                by = open_[np.argsort(bucket, kind="stable")]
-                edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+                found = model.look_up(code, exact)
                 # The lowest bit tells whether the text is learned from.
-                asks = 2 * rows[text[by]] + ~apart[low + text[by]]
+                asks = (2 * np.arange(n) + ~apart[low : low + n]).astype(np.uint32)[text]
+                first = pa.array(np.full(buckets, rows[0]))
                 own = [
                     pa.array(rows),
                     batch["doc_id"].slice(low, n),
@@ -266,48 +344,78 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                     pa.array(np.bincount(text, minlength=n)),
                     pa.array(np.bincount(text[exact > 0], minlength=n).astype(np.int64)),
                     pa.array(np.bincount(text, np.log10(exact + 1.0), n)),
-                    pa.array(np.bincount(text, model.log_probabilities(code, exact), n)),
+                    pa.array(np.bincount(text, found.score, n)),
                 ]
-                names = [c.split()[0] for c in SCORED.split(", ")]
                 spread = pa.array((rows % buckets).astype(np.int32))
-                blank = pa.nulls(n, pa.binary())
-                yield pa.RecordBatch.from_arrays([spread, blank, blank, *own], ["bucket", "codes", "asks", *names])
+                yield pa.RecordBatch.from_arrays([spread, *[pa.nulls(n, pa.binary())] * 4, pa.nulls(n, pa.int64()), *own], names)
                 nothing = [pa.nulls(buckets, a.type) for a in own]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets, dtype=np.int32)), packed(code[by], edges), packed(asks, edges), *nothing],
-                    ["bucket", "codes", "asks", *names],
-                )
+                rare = (exact == 0) & ~found.open_word
+                # All occurrences of a pair ask in one place: with an open word, where that word is counted.
+                for tokens, sent in (
+                    (rare, {"codes": code}),
+                    (found.open_word, {"codes": code, "pairs": found.pair}),
+                    (found.open_pair & ~found.open_word, {"pairs": found.pair, "priors": found.prior.astype(np.float32)}),
+                ):
+                    at = np.flatnonzero(tokens)
+                    if not len(at):
+                        continue
+                    bucket = (next(iter(sent.values()))[at] % np.uint64(buckets)).astype(np.int64)
+                    at = at[np.argsort(bucket, kind="stable")]
+                    edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+                    sent = {c: packed(v[at], edges) for c, v in (sent | {"asks": asks}).items()}
+                    asked = [sent.get(c, pa.nulls(buckets, pa.binary())) for c in names[1:5]]
+                    to = pa.array(np.arange(buckets, dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays([to, *asked, first, *nothing], names)
 
     def count_rare(table: pa.Table) -> pa.Table:
-        names = [c.split()[0] for c in SCORED.split(", ")]
-        whole = table.filter(pa.compute.is_valid(table["row"])).select(names)
-        asked = table.filter(pa.compute.is_null(table["row"]))
-        code, asks = binary_values(asked["codes"], np.uint64), binary_values(asked["asks"], np.int64)
-        order = np.argsort(code)
-        starts = first_of_runs(code[order])
-        if not len(starts):
-            return whole
-        asks = asks[order]
-        count = np.repeat(np.add.reduceat(asks & 1, starts), np.diff(np.append(starts, len(asks))))
+        has = {c: pa.compute.is_valid(table[c]) for c in ("row", "codes", "pairs")}
+        asked = table.filter(has["codes"])
+        asks = asks_of(asked)
+        count = learned_counts(binary_values(asked["codes"], np.uint64), asks)
+        told = [(asks, count > 0, np.log10(count + 1.0), np.zeros(len(asks)))]
+
+        asked = table.filter(pa.compute.and_(has["codes"], has["pairs"]))
+        asks = asks_of(asked)
+        word = digits_of(learned_counts(binary_values(asked["codes"], np.uint64), asks))
+        pair = digits_of(learned_counts(binary_values(asked["pairs"], np.uint64), asks))
+        prior = PRIOR_WORDS * (at_least(word) + 1) / outcomes
+        # An open word also stands before the next token.
+        score = np.log10(at_least(pair) + prior) - np.log10(at_most(word) + PRIOR_WORDS)
+        told.append((asks, np.zeros(len(asks)), np.zeros(len(asks)), score))
+
+        asked = table.filter(pa.compute.and_not(has["pairs"], has["codes"]))
+        asks, prior = asks_of(asked), binary_values(asked["priors"], np.float32).astype(np.float64)
+        pair = digits_of(learned_counts(binary_values(asked["pairs"], np.uint64), asks))
+        told.append((asks, np.zeros(len(asks)), np.zeros(len(asks)), np.log10(at_least(pair) + prior)))
+
+        asks, *values = (np.concatenate(v) for v in zip(*told))
         rows, at = np.unique(asks >> 1, return_inverse=True)
-        known = np.bincount(at, weights=count > 0).astype(np.int64)
-        part = {"row": rows, "n_known": known, "base": np.bincount(at, weights=np.log10(count + 1.0))}
-        columns = [
-            pa.array(part[f.name], f.type) if f.name in part else pa.nulls(len(rows), f.type) for f in whole.schema
-        ]
-        return pa.concat_tables([whole, pa.table(columns, names)])
-
-    asked = slim.mapInArrow(run, "bucket int, codes binary, asks binary, " + SCORED)
-    parts = asked.groupBy("bucket").applyInArrow(count_rare, SCORED)
-    each = parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("held_out").alias("held_out"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        F.sum("base").alias("base"),
-        F.sum("score").alias("score"),
-    )
-    scale = float(np.log10(model.tokens + model.words + 1))
+        answers = np.zeros(len(rows), ANSWER)
+        answers["row"] = rows
+        for name, value in zip(ANSWER.names[1:], values):
+            answers[name] = np.bincount(at, value, len(rows))
+        home = rows % buckets
+        edges = np.concatenate([[0], np.cumsum(np.bincount(home, minlength=buckets))])
+        whole = table.filter(has["row"]).select(["bucket", *scored])
+        sent = {"bucket": pa.array(np.arange(buckets, dtype=np.int32))}
+        sent |= {f.name: pa.nulls(buckets, f.type) for f in whole.schema if f.name != "bucket"}
+        answered = pa.table(sent | {"answers": packed(answers[np.argsort(home, kind="stable")], edges)})
+        return pa.concat_tables([whole.append_column("answers", pa.nulls(len(whole), pa.binary())), answered])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        whole = table.filter(pa.compute.is_valid(table["row"])).select(scored).sort_by("row")
+        answers = binary_values(table.filter(pa.compute.is_null(table["row"]))["answers"], ANSWER)
+        at = np.searchsorted(whole["row"].to_numpy(), answers["row"])
+        for name in ANSWER.names[1:]:
+            i = whole.schema.get_field_index(name)
+            total = whole[name].to_numpy() + np.bincount(at, answers[name], len(whole))
+            whole = whole.set_column(i, name, pa.array(total).cast(whole.schema.field(i).type))
+        return whole
+
+    asked = slim.mapInArrow(run, f"{ASKED}, {SCORED}")
+    parts = asked.groupBy("bucket").applyInArrow(count_rare, f"bucket int, {SCORED}, answers binary")
+    each = parts.groupBy("bucket").applyInArrow(add_up, SCORED)
+    scale = float(np.log10(outcomes))
     return each.select(
         "doc_id",
         "held_out",
