@@ -51,6 +51,17 @@ def test_counts_and_verdicts(spark):
     assert sum(by_id[100 + i].kept for i in range(300)) >= 297
 
 
+def test_small_sources_have_limits_of_their_own(spark):
+    rng, words = random.Random(6), vocabulary()
+    rows = [(i, prose(rng, words, 90), "en", "web") for i in range(300)]
+    for first, size in ((1000, 1), (2000, 5), (3000, 40), (4000, 199)):
+        rows += [(first + i, " | ".join(prose(rng, words, 80).split()), "en", f"tables {size}") for i in range(size)]
+    rows += [(5000 + i, prose(rng, words, 90), "en", "notes") for i in range(20)]
+    rows += [(6000, " | ".join(prose(rng, words, 80).split()), "en", "notes")]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in verdicts if not r.kept] == [6000], "bars are unusual for the notes alone"
+
+
 def test_kept_documents_keep_their_columns(spark):
     rows, docs = make_docs(spark)
     wide = docs.selectExpr("*", "1 as _counts", "doc_id as _kept", "'x' as `_lang`", "2 as min_repeat_words")

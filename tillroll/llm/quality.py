@@ -3,7 +3,7 @@
 Every text is measured; for each (language, source) a mergeable quantile sketch
 of every measure gives the quartiles, and a text is rejected when a measure lies
 far outside them.  So a source of tables or code keeps its own idea of normal.
-A source with few texts borrows the merged sketch of its language.
+The fewer texts a source has, the less its quartiles are certain and the wider are its limits.
 """
 
 from __future__ import annotations
@@ -45,8 +45,9 @@ LIMITS = {
 #: Base rules, the same everywhere: fewest words, and the largest share of repeated words.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Groups with fewer texts than this use the sketch of their whole language.
-MIN_GROUP = 200
+#: The quartiles of n texts are uncertain by about a quartile distance over the root of n.
+#: Limits are wider by this many times 1 / sqrt(n).
+WIDER_IF_FEW = 2.0
 
 
 def _is_one_of(chars: bytes) -> np.ndarray:
@@ -163,18 +164,14 @@ def adaptive_limits(measured: DataFrame, counts: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(v).alias(k) for k, v in m.items()])
     )
     sketches = stored(sketches, "quality-sketches")
-    by_language = sketches.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(k).alias("_all_" + k) for k in m]
-    )
-    both = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")))
+    wider = 1 + WIDER_IF_FEW / F.sqrt("_n")
     limits = []
     for k in m:
-        sketch = F.when(F.col("_n") >= MIN_GROUP, F.col(k)).otherwise(F.col("_all_" + k))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(F.col(k), F.lit(q)) for q in (0.25, 0.75))
         times, least = LIMITS[k]
-        width = F.greatest(F.lit(times) * (high - low), F.lit(least))
+        width = wider * F.greatest(F.lit(times) * (high - low), F.lit(least))
         limits += [(low - width).alias("min_" + k), (high + width).alias("max_" + k)]
-    return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
+    return sketches.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
 
 def judge(measured: DataFrame, limits: DataFrame, counts: str, kept: str) -> DataFrame:
