@@ -22,5 +22,22 @@ def test_planted_notices(spark):
     assert by_id[100] == 1.0 and 0.8 <= by_id[302] < 1 and by_id[300] == 0
 
 
+def test_shortened_padded_and_related_notices(spark):
+    short = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        short: "MIT",
+        f"some words before it {short} and others after it": "MIT",
+        short.replace("free of charge", "free of any kind of charge") + " and associated documentation files": "MIT",
+        "This program is free software; " + gnu.format("General", "2"): "GPL-2.0",
+        "This program is free software; " + gnu.format("General", "3"): "GPL-3.0",
+        "This program is free software; " + gnu.format("Affero General", "3"): "AGPL-3.0",
+        "This library is free software; " + gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+    }
+    rows = [(i, t, "en", "web") for i, t in enumerate(texts)]
+    got = licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.license, r.n_notices) for r in sorted(got, key=lambda r: r.doc_id)] == [(x, 1) for x in texts.values()]
+
+
 def test_no_documents(spark):
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,9 +2,9 @@
 
 Text and templates are normalised to lower-case words without punctuation.  A run of
 words is compared with a template by the Dice coefficient of their word pairs: twice
-the shared pairs over the pairs of both.  Runs are as long as the template, so a
-document with too few words for the least score is never compared with it, and one
-running sum over "is this pair in the template" finds the runs worth comparing.
+the shared pairs over the pairs of both.  Runs of all lengths that can reach the least
+score are compared, so shortened and padded notices are found too.  One running sum over
+"is this pair in the template" finds the places worth comparing.
 """
 
 from __future__ import annotations
@@ -48,6 +48,68 @@ TEMPLATES = [
         "provided that the following conditions are met",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    (
+        "GPL-2.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 2 of the License",
+    ),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    (
+        "LGPL-2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License",
+    ),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+        "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
+        "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+        "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
+        "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright "
+        "holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission",
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software",
+    ),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0"),
+    ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0"),
 ]
 MIN_DICE = 0.8
 
@@ -71,28 +133,28 @@ class Template:
     def __init__(self, license: str, text: str):
         self.license = license
         _, texts = next(text_slices(normalised(pa.array([text]))))
-        self.pairs = np.unique(word_pairs(texts)[0])
+        code, _ = word_pairs(texts)
+        self.pairs, self.length = np.unique(code), len(code)
 
-    def notices(self, code: np.ndarray, text: np.ndarray, least: float) -> list[tuple[int, int, float]]:
-        """(text, first pair, Dice) of the runs that reach ``least``, the best of overlapping ones."""
+    def notices(self, code: np.ndarray, text: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
+        """(text, first pair, end, Dice) of the best run from each place where one reaches ``least``."""
         n = len(self.pairs)
-        if len(code) < n:
-            return []
-        hits = np.zeros(len(code) + 1, np.int64)
-        np.cumsum(np.isin(code, self.pairs), out=hits[1:])
-        # Both sides have n pairs, so Dice is at most the share of hits in the run.
-        near = np.flatnonzero((hits[n:] - hits[:-n] >= least * n) & (text[: len(code) - n + 1] == text[n - 1 :]))
-        found: list[tuple[int, int, float]] = []
-        for i in near:
-            run = np.unique(code[i : i + n])
-            dice = 2 * np.isin(run, self.pairs, assume_unique=True).sum() / (len(run) + n)
-            if dice < least:
-                continue
-            if found and found[-1][0] == text[i] and i < found[-1][1] + n:
-                if dice > found[-1][2]:
-                    found[-1] = (int(text[i]), int(i), float(dice))
-            else:
-                found.append((int(text[i]), int(i), float(dice)))
+        # With x shared pairs, Dice is at most 2x / (x + n); a longer run than ``most`` has too many others.
+        fewest, most = least * n / (2 - least), int(self.length * (2 - least) / least)
+        known = np.isin(code, self.pairs)
+        hits = np.concatenate([[0], np.cumsum(known)])
+        starts = np.flatnonzero(known)
+        ends = np.minimum(starts + most, np.searchsorted(text, text[starts], side="right"))
+        near = hits[ends] - hits[starts] >= fewest - 1e-9
+        found = []
+        for i, end in zip(starts[near].tolist(), ends[near].tolist()):
+            # Pairs count once, where they first stand in the run.
+            new = np.zeros(end - i, bool)
+            new[np.unique(code[i:end], return_index=True)[1]] = True
+            dice = 2 * np.cumsum(new & known[i:end]) / (np.cumsum(new) + n)
+            best = int(np.argmax(dice))
+            if dice[best] >= least:
+                found.append((int(text[i]), i, i + best + 1, float(dice[best])))
         return found
 
 
@@ -113,9 +175,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
             for low, texts in text_slices(normalised(batch["text"])):
                 code, text = word_pairs(texts)
                 found = [
-                    (row, first, first + len(t.pairs), dice, t.license)
+                    (row, first, last, dice, t.license)
                     for t in known
-                    for row, first, dice in t.notices(code, text, least)
+                    for row, first, last, dice in t.notices(code, text, least)
                 ]
                 taken: dict[int, list[tuple[int, int]]] = {}
                 for row, first, last, dice, name in sorted(found, key=lambda x: (x[0], -x[3], x[1] - x[2], x[1])):
