@@ -5,8 +5,9 @@ repeated passages as its deep internal nodes: suffixes of several documents that
 with the same words.  The tree is built in parts.  A suffix goes to the part named by its
 prefix, which ends with the three-word run of smallest hash among its first words; so
 prefixes vary in length, equal beginnings always meet, neighbouring suffixes mostly
-travel together, and the parts are small enough for a task's memory.  Within a part,
-sorting the suffixes cut off at the least passage length yields the nodes of that depth.
+travel together.  The number of parts follows the shuffle partitions; suffixes that share
+a very frequent run stay in one part.  Within a part, sorting the suffixes cut off at the
+least passage length yields the nodes of that depth.
 Neighbouring repeated suffixes of one document join into its maximal repeated passages.
 """
 
