@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes (a longer text alone).
 SLICE_BYTES = 1 << 20
@@ -150,6 +151,21 @@ def binary_values(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
     return np.concatenate(parts).view(dtype) if parts else np.zeros(0, dtype)
 
 
+def binary_sizes(column: pa.Array) -> np.ndarray:
+    """Bytes in each row of a binary column, 0 for a null."""
+    return pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def runs_of(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs (first, last + 1) whose sizes add up to ``most`` or which are a single row."""
+    ends = np.cumsum(sizes)
+    low = 0
+    while low < len(sizes):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] - sizes[low] + most, side="right")))
+        yield low, high
+        low = high
+
+
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column whose row i holds ``values[bounds[i]:bounds[i + 1]]``."""
     values = np.ascontiguousarray(values)
