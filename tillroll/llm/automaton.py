@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.llm.common import documents, on_workers
 from tillroll.llm.textwords import binary_sizes, binary_values, packed, runs_of, text_slices, words_of
-from tillroll.llm.wordstore import Ragged, WordStore
+from tillroll.llm.wordstore import Ragged, WordStore, without_last
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -244,11 +244,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             for low, high in runs_of(sizes, SLICE_IDS):
                 rows = batch.slice(low, high - low)
                 labelled = labels.take(binary_values(rows["ids"], np.dtype("<u4")))
-                bounds = labelled.regroup(sizes[low:high])
                 # The last label of a document has no space after it.
-                full = np.diff(bounds) > 0
-                text = np.delete(labelled.values, bounds[1:][full] - 1)
-                text = packed(text, bounds - np.concatenate([[0], np.cumsum(full)])).cast(pa.string())
+                text = packed(*without_last(labelled.values, labelled.regroup(sizes[low:high]))).cast(pa.string())
                 text = pc.if_else(rows["ids"].is_valid(), text, None)
                 yield pa.RecordBatch.from_arrays([*rows.columns, text], [*rows.schema.names, "text"])
 

@@ -12,6 +12,8 @@ import numpy as np
 
 #: Words known at once.  When there are more, those met only once are forgotten.
 STORE_WORDS = 1_000_000
+#: The same happens when what is known of them takes more bytes than this.
+STORE_BYTES = 200_000_000
 
 
 class Ragged:
@@ -36,6 +38,12 @@ class Ragged:
         return self.bounds[np.concatenate([[0], np.cumsum(counts)])]
 
 
+def without_last(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the last value of each part that has one; returns the rest and its bounds."""
+    full = np.diff(bounds) > 0
+    return np.delete(values, bounds[1:][full] - 1), bounds - np.concatenate([[0], np.cumsum(full)])
+
+
 class WordStore:
     """Facts about words, each fact a ``Ragged`` with one row per known word.
 
@@ -50,7 +58,10 @@ class WordStore:
 
     def forget(self) -> None:
         """Keep the words met in more than one slice, unless these alone fill half the store."""
-        keep = self.again if self.again.sum() <= STORE_WORDS // 2 else np.zeros(len(self.again), bool)
+        keep = self.again
+        size = sum(np.diff(f.bounds)[self.entry[keep]].sum() * f.values.itemsize for f in self.facts)
+        if keep.sum() > STORE_WORDS // 2 or size > STORE_BYTES // 2:
+            keep = np.zeros(len(keep), bool)
         self.facts = [f.take(self.entry[keep]) for f in self.facts]
         self.codes, self.entry = self.codes[keep], np.arange(int(keep.sum()))
         self.again = np.zeros(len(self.codes), bool)
@@ -58,7 +69,7 @@ class WordStore:
     def entries(self, codes: np.ndarray, spell: Callable[[int], bytes]) -> np.ndarray:
         """The row of each word in the facts; ``spell(i)`` gives the bytes of word i."""
         unique, first, inverse = np.unique(codes, return_index=True, return_inverse=True)
-        if len(self.codes) + len(unique) > STORE_WORDS:
+        if len(self.codes) + len(unique) > STORE_WORDS or sum(f.values.nbytes for f in self.facts) > STORE_BYTES:
             self.forget()
         at = np.searchsorted(self.codes, unique)
         known = at < len(self.codes)
