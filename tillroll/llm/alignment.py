@@ -28,12 +28,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents, on_workers, stored
-from tillroll.llm.textwords import Texts, binary_sizes, binary_values, packed, range_code, running_code, text_slices
+from tillroll.llm.textwords import (
+    Texts,
+    binary_sizes,
+    binary_values,
+    packed,
+    range_code,
+    running_code,
+    runs_of,
+    text_slices,
+)
 from tillroll.llm.wordstore import Ragged, WordStore, without_last
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BLANK = 32
+#: Links are scored in slices of about this many (a longer document's alone).
+SLICE_LINKS = 1 << 18
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, links binary"
 SCORED = "doc_id bigint, n_links bigint, n_best bigint, count_sum bigint"
@@ -257,11 +268,14 @@ def link_scores(aligned: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.cumsum(weights.value[binary_values(batch["links"], np.uint32)], axis=0)
-            ends = np.concatenate([[0], np.cumsum(binary_sizes(batch["links"]) // 4)])
-            own = np.diff(np.concatenate([np.zeros((1, 3), np.int64), sums])[ends], axis=0)
-            rest = batch.select([c for c in batch.schema.names if c != "links"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, *map(pa.array, own.T)], [*rest.schema.names, *names])
+            sizes = binary_sizes(batch["links"]) // 4
+            for low, high in runs_of(sizes, SLICE_LINKS):
+                rows = batch.slice(low, high - low)
+                sums = np.zeros((int(sizes[low:high].sum()) + 1, 3), np.int64)
+                np.cumsum(weights.value[binary_values(rows["links"], np.uint32)], axis=0, out=sums[1:])
+                own = np.diff(sums[np.concatenate([[0], np.cumsum(sizes[low:high])])], axis=0)
+                rest = rows.select([c for c in rows.schema.names if c != "links"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, *map(pa.array, own.T)], [*rest.schema.names, *names])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in aligned.drop("links").dtypes)
     return aligned.mapInArrow(score, schema + "".join(f", {n} bigint" for n in names))

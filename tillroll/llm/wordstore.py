@@ -11,9 +11,9 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words known at once.  When there are more, those met only once are forgotten.
-STORE_WORDS = 1_000_000
+STORE_WORDS = 500_000
 #: The same happens when what is known of them takes more bytes than this.
-STORE_BYTES = 200_000_000
+STORE_BYTES = 100_000_000
 
 
 class Ragged:
