@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tillroll.operators import cleaning_sql, inventory_sql, metrics_sql, reports_sql, rfm_sql, timeseries_sql
+from tillroll.operators import baskets_sql, cleaning_sql, inventory_sql, metrics_sql, reports_sql, rfm_sql, timeseries_sql
 from tillroll.plans import jobs
 
 PAIRS = {
@@ -95,6 +95,11 @@ PAIRS = {
     "metric_targets": metrics_sql.METRIC_TARGETS_SQL,
     "forecast_table": reports_sql.FORECAST_TABLE_SQL,
     "table_shapes": reports_sql.TABLE_SHAPES_SQL,
+    "product_affinities": baskets_sql.PRODUCT_AFFINITIES_SQL,
+    "product_recommendations": baskets_sql.PRODUCT_RECOMMENDATIONS_SQL,
+    "returns_report": cleaning_sql.RETURNS_REPORT_SQL,
+    "reorder_point_backtest": inventory_sql.REORDER_POINT_BACKTEST_SQL,
+    "cohort_retention": rfm_sql.COHORT_RETENTION_SQL,
     "churn_labels": metrics_sql.CHURN_LABELS_SQL,
     "churn_features": metrics_sql.CHURN_FEATURES_SQL,
     "performance_tracking": metrics_sql.PERFORMANCE_TRACKING_SQL,

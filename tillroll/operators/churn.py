@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import round_half_even, scalar_row
 from tillroll.functions.ranking import global_row_number
 from tillroll.operators.metrics import roc_auc
+from tillroll.sources.tables import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -179,6 +180,36 @@ def train_boosted_trees(
     return scored.select("CustomerID", "split", "prob", "label", *feats), model
 
 
+def next_period_features(customers: DataFrame) -> DataFrame:
+    """The values of one moment that the model of the next period reads."""
+    return VectorAssembler(inputCols=["_recency", "_log_recency", "_log_frequency", "_log_monetary"], outputCol="features").transform(
+        customers.withColumns({
+            "_recency": F.col("Recency").cast("double"),
+            "_log_recency": F.log1p(F.greatest(F.col("Recency"), F.lit(0)).cast("double")),
+            "_log_frequency": F.log1p(F.col("Frequency").cast("double")),
+            "_log_monetary": F.log1p("Monetary"),
+        })
+    )
+
+
+def train_next_period(then: DataFrame, now: DataFrame) -> tuple[DataFrame, LogisticRegressionModel]:
+    """Learn from each customer's values at a cutoff whether it stays away afterwards.
+
+    ``then`` holds the metrics at the cutoff, ``now`` every customer with
+    ``invoices_since`` (see ``rfm.metrics_then_and_now``).  Returns the known customers
+    with churned, split and CutoffProb, and the model.  Test rows don't train it.
+    """
+    known = then.join(now.select("CustomerID", "invoices_since"), "CustomerID")
+    labelled = known.select(*then.columns, (F.col("invoices_since") == 0).cast("int").alias("churned"))
+    rows = next_period_features(cut_lineage(stratified_split(labelled, label="churned")))
+    model = LogisticRegression(labelCol="churned", regParam=1e-3).fit(rows.filter(F.col("split") == "train"))
+    return with_probability(model, rows, "CutoffProb").select("CustomerID", "churned", "split", "CutoffProb"), model
+
+
+def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
+    return model.transform(rows).withColumn(name, round_half_even(vector_to_array(F.col("probability"))[1], 4))
+
+
 def test_auc(scored: DataFrame) -> DataFrame:
     return roc_auc(scored.filter(F.col("split") == "test"), "label", "prob")
 

@@ -173,3 +173,29 @@ SELECT count(*) AS total_rows,
           + count_if(Hour IS NULL) + count_if(Date IS NULL) AS BIGINT) AS null_cells
 FROM clean
 """)
+
+
+# Distinct returns: lines of cancelled invoices with a negative quantity.
+RETURNS_SQL = f"""
+{_DERIVED}
+FROM (
+  SELECT DISTINCT Invoice, StockCode, Description, Quantity, InvoiceDate, Price, CustomerID, Country
+  FROM ({parsed_lines_sql(f"SELECT * FROM ({RAW_LINES_SQL}) WHERE {_kept_customer()}")})
+  WHERE starts_with(Invoice, 'C') AND Quantity < 0 AND Price > 0 AND {_NOT_TEST} AND InvoiceDate IS NOT NULL
+)
+"""
+
+# Units and revenue sold, returned and left over per product.
+RETURNS_REPORT_SQL = with_clean(f"""
+, back AS ({RETURNS_SQL}), s AS (
+  SELECT StockCode, sum(Quantity) AS q, sum(CAST(TotalPrice AS DECIMAL(18,2))) AS v FROM clean GROUP BY StockCode
+), r AS (
+  SELECT StockCode, -sum(Quantity) AS q, -sum(CAST(TotalPrice AS DECIMAL(18,2))) AS v,
+         count(DISTINCT CustomerID) AS c FROM back GROUP BY StockCode
+)
+SELECT coalesce(s.StockCode, r.StockCode) AS StockCode, CAST(coalesce(s.q, 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(r.q, 0) AS BIGINT) AS units_returned, CAST(coalesce(r.q, 0) AS BIGINT) / CAST(s.q AS BIGINT) AS return_rate,
+       coalesce(s.v, 0)::DOUBLE AS gross_revenue, coalesce(r.v, 0)::DOUBLE AS returned_value,
+       (coalesce(s.v, 0) - coalesce(r.v, 0))::DOUBLE AS net_revenue, coalesce(r.c, 0) AS returning_customers
+FROM s FULL JOIN r ON s.StockCode IS NOT DISTINCT FROM r.StockCode
+""")

@@ -10,14 +10,17 @@ one machine.
 from __future__ import annotations
 
 import logging
+import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.metrics import Z_COLUMNS, cluster_features, label_clusters, silhouette
+from tillroll.operators import metrics
+from tillroll.operators.metrics import Z_COLUMNS, cluster_summary, label_clusters, silhouette
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +58,8 @@ def kmeans_clusters(
     """Assign every row its nearest centroid of the best fit; returns (rows with Cluster, model)."""
     vectors = feature_vectors(features).persist()
     model = fit_kmeans(vectors, k, starts, seed)
-    out = model.transform(vectors).withColumn("Cluster", F.col("prediction").cast("int")).drop(
+    vectors.unpersist()
+    out = model.transform(feature_vectors(features)).withColumn("Cluster", F.col("prediction").cast("int")).drop(
         "prediction", "features"
     )
     return out, model
@@ -83,20 +87,49 @@ def kmeans_sweep(
     )
 
 
-def segment_customers(
-    table: DataFrame, k: int = K, starts: int = STARTS, seed: int = SEED
-) -> tuple[DataFrame, KMeansModel]:
-    """The customer table plus Cluster and ClusterLabel (clusters named by mean spend)."""
-    feats = cluster_features(table)
-    clustered, model = kmeans_clusters(feats, k, starts, seed)
-    clustered = clustered.drop(*Z_COLUMNS)
-    names = label_clusters(clustered).select("Cluster", "ClusterLabel")
-    return clustered.join(F.broadcast(names), "Cluster").select(*table.columns, "Cluster", "ClusterLabel"), model
+@dataclass
+class CustomerClusters:
+    """Fitted clusters, ready to place any customer: scaler, centroids and their names.
+
+    ``names`` has a row per cluster: Cluster, ClusterLabel and center.
+    """
 
+    scaler: DataFrame
+    model: KMeansModel
+    names: DataFrame
+
+    @classmethod
+    def fit(cls, customers: DataFrame, k: int = K, starts: int = STARTS, seed: int = SEED) -> CustomerClusters:
+        """Cluster ``customers`` (a stored table) and name the clusters by mean spend."""
+        scaler = metrics.feature_scaler(customers)
+        clustered, model = kmeans_clusters(metrics.cluster_features(customers, scaler), k, starts, seed)
+        centers = F.array(*[F.array(*map(F.lit, map(float, c))) for c in model.clusterCenters()])
+        names = label_clusters(clustered).select("Cluster", "ClusterLabel", F.get(centers, F.col("Cluster")).alias("center"))
+        return cls(scaler, model, names)
+
+    def save(self, folder: str) -> None:
+        """Write the scaler, the model and the names into a new folder."""
+        self.scaler.write.parquet(os.path.join(folder, "scaler"))
+        self.model.write().save(os.path.join(folder, "kmeans"))
+        self.names.write.parquet(os.path.join(folder, "names"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CustomerClusters:
+        return cls(
+            spark.read.parquet(os.path.join(folder, "scaler")),
+            KMeansModel.load(os.path.join(folder, "kmeans")),
+            spark.read.parquet(os.path.join(folder, "names")),
+        )
+
+    def place(self, customers: DataFrame) -> DataFrame:
+        """``customers`` with their z-scores, nearest cluster, its name and center; nothing is fitted."""
+        placed = self.model.transform(feature_vectors(metrics.cluster_features(customers, self.scaler)))
+        placed = placed.withColumn("Cluster", F.col("prediction").cast("int")).drop("prediction", "features")
+        # One row per cluster.
+        return placed.join(F.broadcast(self.names), "Cluster", "left")
 
-def log_cluster_profile(clustered: DataFrame) -> None:
-    from tillroll.operators.metrics import cluster_summary
 
+def log_cluster_profile(clustered: DataFrame) -> None:
     for row in cluster_summary(clustered).collect():
         log.info("cluster %s: %s customers, R %.1f F %.1f M %.1f", row.ClusterLabel, row.Count,
                  row.Avg_Recency, row.Avg_Frequency, row.Avg_Monetary)

@@ -11,7 +11,7 @@ import logging
 import math
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import money_sum, round_half_even, round_whole, scalar_row
@@ -165,6 +165,48 @@ def inventory_tier_summary(inventory: DataFrame) -> DataFrame:
     )
 
 
+def reorder_point_backtest(
+    clean: DataFrame, points: DataFrame, lead_time: int = LEAD_TIME_DAYS, target: float = SERVICE_LEVEL
+) -> DataFrame:
+    """How often each product's reorder point would have covered the demand of a lead time.
+
+    Every run of ``lead_time`` days between a product's first and last selling day is
+    tried.  The units of a run change only where a selling day enters or leaves it, so
+    runs between two such changes are counted together and quiet days need no rows.
+    """
+    daily = clean.groupBy("StockCode", "Date").agg(F.sum("Quantity").alias("_q"))
+    bounds = daily.groupBy("StockCode").agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"))
+    bounds = bounds.withColumn("_runs", F.greatest(F.lit(0), F.date_diff("_hi", "_lo") + 2 - lead_time).cast("bigint"))
+    bounds = bounds.join(
+        points.select(F.col("StockCode").alias("_code"), "reorder_point"), F.col("StockCode").eqNullSafe(F.col("_code"))
+    ).drop("_code")
+    first = F.greatest(F.lit(0), F.date_diff("_d", "_lo") + 1 - lead_time)
+    changes = daily.select(F.col("StockCode").alias("_code"), F.col("Date").alias("_d"), "_q").join(
+        bounds, F.col("_code").eqNullSafe(F.col("StockCode"))
+    ).select(
+        "StockCode", "reorder_point", "_runs",
+        F.inline(F.array(
+            F.struct(first.alias("_at"), F.col("_q").alias("_change")),
+            F.struct((F.date_diff("_d", "_lo") + 1).alias("_at"), (-F.col("_q")).alias("_change")),
+        )),
+    )
+    in_order = Window.partitionBy("StockCode").orderBy("_at")
+    steps = (
+        changes.groupBy("StockCode", "reorder_point", "_runs", "_at").agg(F.sum("_change").alias("_change"))
+        .withColumn("_units", F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_until", F.least("_runs", F.coalesce(F.lead("_at").over(in_order), F.col("_runs"))))
+        .withColumn("_n", F.greatest(F.lit(0), F.col("_until") - F.col("_at")))
+    )
+    level = F.try_divide(F.col("covered_windows"), F.col("windows"))
+    return steps.groupBy("StockCode", "reorder_point", F.col("_runs").alias("windows")).agg(
+        F.coalesce(F.sum(F.when(F.col("_units") <= F.col("reorder_point"), F.col("_n"))), F.lit(0)).alias("covered_windows"),
+        F.max(F.when(F.col("_n") > 0, F.col("_units"))).alias("max_window_units"),
+    ).select(
+        "StockCode", "reorder_point", "windows", "covered_windows", "max_window_units",
+        level.alias("service_level"), (level >= target).cast("int").alias("meets_target"),
+    )
+
+
 def log_tiers(inventory: DataFrame) -> None:
     for row in inventory_tier_summary(inventory).orderBy("risk_tier").collect():
         log.info("tier %s: %s products, mean reorder point %.1f, max %s", row.risk_tier, row.skus,

@@ -79,3 +79,25 @@ SELECT risk_tier, count(*) AS skus, avg(reorder_point)::DOUBLE AS avg_reorder_po
        max(reorder_point) AS max_reorder_point
 FROM sku_inventory GROUP BY ROLLUP (risk_tier)
 """
+
+# How often the reorder point covers seven days of demand.
+REORDER_POINT_BACKTEST_SQL = with_clean(f""", {_STATS}, {_REORDER},
+daily AS (SELECT StockCode, Date, sum(Quantity) AS q FROM clean GROUP BY StockCode, Date),
+calendar AS (
+  SELECT StockCode, unnest(generate_series(min(Date), max(Date), INTERVAL 1 DAY))::DATE AS Date
+  FROM daily GROUP BY StockCode
+), runs AS (
+  SELECT c.StockCode, sum(coalesce(q, 0)) OVER w AS units, count(*) OVER w AS days
+  FROM calendar c LEFT JOIN daily d ON c.Date = d.Date AND c.StockCode IS NOT DISTINCT FROM d.StockCode
+  WINDOW w AS (PARTITION BY c.StockCode ORDER BY c.Date ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)
+), counted AS (
+  SELECT r.StockCode, safety_stock + lead_time_demand AS reorder_point, count_if(days = 7) AS windows,
+         count_if(days = 7 AND units <= safety_stock + lead_time_demand) AS covered_windows,
+         CAST(max(CASE WHEN days = 7 THEN units END) AS BIGINT) AS max_window_units
+  FROM reorder r JOIN runs ON r.StockCode IS NOT DISTINCT FROM runs.StockCode GROUP BY ALL
+)
+SELECT StockCode, reorder_point, CAST(windows AS BIGINT) AS windows, CAST(covered_windows AS BIGINT) AS covered_windows,
+       max_window_units, covered_windows / nullif(windows, 0) AS service_level,
+       CAST(covered_windows / nullif(windows, 0) >= 0.95 AS INTEGER) AS meets_target
+FROM counted
+""")

@@ -124,30 +124,32 @@ def mape(rows: DataFrame, actual: str, predicted: str, by=()) -> DataFrame:
 Z_COLUMNS = ["z_recency", "z_log_frequency", "z_log_monetary"]
 
 
-def cluster_features(customers: DataFrame) -> DataFrame:
-    """Recency, ln(1+Frequency), ln(1+Monetary) as z-scores over all rows (population std).
-
-    The means and deviations are one broadcast row; a constant column becomes 0.
-    """
-    raw = {
+def _unscaled() -> dict[str, Column]:
+    return {
         "z_recency": F.col("Recency").cast("double"),
         "z_log_frequency": F.log1p(F.col("Frequency").cast("double")),
         "z_log_monetary": F.log1p(F.col("Monetary").cast("double")),
     }
-    base = customers.withColumns({f"_x_{k}": v for k, v in raw.items()})
-    stats = base.agg(
-        *[F.avg(f"_x_{k}").alias(f"_m_{k}") for k in raw],
-        *[F.stddev_pop(f"_x_{k}").alias(f"_s_{k}") for k in raw],
-    )
-    scaled = base.withColumns(scalar_row(stats)).withColumns(
-        {
-            k: F.when(F.col(f"_s_{k}") > 0, (F.col(f"_x_{k}") - F.col(f"_m_{k}")) / F.col(f"_s_{k}"))
-            .otherwise(F.lit(0.0))
-            for k in raw
-        }
+
+
+def feature_scaler(customers: DataFrame) -> DataFrame:
+    """One row: mean and population deviation of each clustering feature."""
+    return customers.agg(
+        *[F.avg(x).alias(f"mean_{z}") for z, x in _unscaled().items()],
+        *[F.stddev_pop(x).alias(f"deviation_{z}") for z, x in _unscaled().items()],
     )
-    drop = [c for c in scaled.columns if c.startswith(("_x_", "_m_", "_s_"))]
-    return scaled.drop(*drop)
+
+
+def cluster_features(customers: DataFrame, scaler: DataFrame | None = None) -> DataFrame:
+    """Recency, ln(1+Frequency), ln(1+Monetary) as z-scores; a constant feature becomes 0.
+
+    The means and deviations are those of ``scaler``, by default of the rows themselves.
+    """
+    of = scalar_row(feature_scaler(customers) if scaler is None else scaler)
+    return customers.withColumns({
+        z: F.when(of[f"deviation_{z}"] > 0, (x - of[f"mean_{z}"]) / of[f"deviation_{z}"]).otherwise(F.lit(0.0))
+        for z, x in _unscaled().items()
+    })
 
 
 def _silhouette_scores(anchors: pd.DataFrame, ref_x: np.ndarray, ref_c: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
@@ -63,6 +63,24 @@ def rfm_metrics(clean: DataFrame, snapshot=None) -> DataFrame:
     )
 
 
+def metrics_then_and_now(clean: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """Customer metrics as they were ``days`` days before the latest snapshot, and at it.
+
+    The earlier ones come from earlier lines alone.  The later table holds every
+    customer and tells by ``known`` whether it had bought before the cutoff, and by
+    ``invoices_since`` how often it did from the cutoff on.
+    """
+    latest = scalar_row(clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("s")))["s"]
+    cutoff = latest - F.expr(f"INTERVAL {int(days)} DAYS")
+    earlier = F.col("InvoiceDate") < cutoff
+    sides = clean.groupBy("CustomerID").agg(
+        F.coalesce(F.bool_or(earlier), F.lit(False)).alias("known"),
+        F.count_distinct(F.when(~earlier, F.col("Invoice"))).alias("invoices_since"),
+    )
+    then = rfm_metrics(clean.filter(earlier), snapshot=cutoff)
+    return cut_lineage(then), cut_lineage(rfm_metrics(clean, snapshot=latest).join(sides, "CustomerID"))
+
+
 def _with_count(df: DataFrame) -> DataFrame:
     n = df.agg(F.count(F.lit(1)).alias("_n"))
     return df.withColumns(scalar_row(n))
@@ -302,3 +320,30 @@ def segment_migration(clean: DataFrame, days: int = 90) -> DataFrame:
         F.coalesce(F.col("from_segment"), F.lit("New")).alias("from_segment"), "to_segment"
     )
     return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: who still buys, and for how much, in each later month.
+
+    Every cohort has a row for each month up to the latest one with a sale, quiet months too.
+    """
+    month = F.trunc("InvoiceDate", "month")
+    spent = clean.groupBy("CustomerID", month.alias("_month")).agg(F.sum(F.col("TotalPrice").cast(MONEY)).alias("_spent"))
+    spent = spent.withColumn("_first", F.min("_month").over(Window.partitionBy("CustomerID")))
+    active = cut_lineage(spent.groupBy("_first", "_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_spent").alias("_revenue")
+    ))
+    latest = active.agg(F.max("_month").alias("_latest"))
+    cohorts = active.filter(F.col("_first") == F.col("_month")).select("_first", F.col("active_customers").alias("cohort_size"))
+    grid = cohorts.withColumns(scalar_row(latest)).select(
+        "_first", "cohort_size", F.explode(F.expr("sequence(_first, _latest, INTERVAL 1 MONTH)")).alias("_month")
+    )
+    seen = F.coalesce(F.col("active_customers"), F.lit(0))
+    return grid.join(active, ["_first", "_month"], "left").select(
+        F.date_format("_first", "yyyy-MM").alias("cohort"),
+        F.round(F.months_between("_month", "_first")).cast("int").alias("months_since"),
+        "cohort_size",
+        seen.alias("active_customers"),
+        (seen / F.col("cohort_size")).alias("retention"),
+        F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements that state what the customer value jobs return."""
 
-from tillroll.operators.cleaning_sql import CLEAN_TRANSACTIONS_SQL
+from tillroll.operators.cleaning_sql import CLEAN_TRANSACTIONS_SQL, with_clean
 
 _METRICS = f"""
 WITH clean AS ({CLEAN_TRANSACTIONS_SQL}),
@@ -161,3 +161,16 @@ SELECT Segment, ClusterLabel, count(*) AS customers, avg(ChurnProb) AS avg_churn
        avg(Churned::DOUBLE) AS churn_rate, count(*) FILTER (WHERE ChurnProb >= 0.7) AS high_risk
 FROM customer_scores GROUP BY Segment, ClusterLabel
 """
+
+# Active customers and revenue per first month and month since.
+COHORT_RETENTION_SQL = with_clean("""
+, m AS (
+  SELECT CustomerID, date_trunc('month', InvoiceDate)::DATE AS month,
+         date_trunc('month', min(InvoiceDate) OVER (PARTITION BY CustomerID))::DATE AS first, TotalPrice FROM clean
+), size AS (SELECT first, count(DISTINCT CustomerID) AS n FROM m GROUP BY first),
+grid AS (SELECT first, n, unnest(generate_series(first, (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month FROM size)
+SELECT strftime(g.first, '%Y-%m') AS cohort, CAST(datediff('month', g.first, g.month) AS INTEGER) AS months_since,
+       n AS cohort_size, count(DISTINCT CustomerID) AS active_customers, count(DISTINCT CustomerID) / n AS retention,
+       coalesce(sum(CAST(TotalPrice AS DECIMAL(18,2))), 0)::DOUBLE AS revenue
+FROM grid g LEFT JOIN m ON m.first = g.first AND m.month = g.month GROUP BY g.first, g.month, n
+""")

@@ -10,6 +10,7 @@ jobs return a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import round_half_even, scalar_row
 from tillroll.operators import (
     attributions,
+    baskets,
     churn,
     cleaning,
     clustering,
     forecasting,
     inventory,
+    ledger,
     lookups,
     metrics,
     monitoring,
@@ -51,6 +54,8 @@ from tillroll.schemas import CLEAN_COLUMNS
 from tillroll.sources.workbooks import stack_sources
 from tillroll.sources.xlsx import workbook_lines
 
+log = logging.getLogger(__name__)
+
 RAW_SOURCES = ("invoice_lines", "archive_lines")
 
 
@@ -190,6 +195,31 @@ def segment_churn_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_churn_matrix(read_table(spark, data_dir, "customer_scores"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.cohort_retention(clean_transactions(spark, data_dir))
+
+
+# --- baskets and returns -------------------------------------------------------
+
+
+def product_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_affinities(clean_transactions(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer; the pairs behind them are written for other jobs, too."""
+    pairs = published(product_affinities(spark, data_dir), "product_affinities")
+    return baskets.product_recommendations(clean_transactions(spark, data_dir), pairs)
+
+
+def returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.returns_report(ledger.sales_and_returns(ingest_workbooks(spark, data_dir)))
+
+
+def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.net_sales(ledger.sales_and_returns(ingest_workbooks(spark, data_dir)))
+
+
 # --- time series -------------------------------------------------------------
 
 
@@ -271,6 +301,10 @@ def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(inventory.sorted_for_publishing(report), "inventory_report")
 
 
+def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.reorder_point_backtest(clean_transactions(spark, data_dir), reorder_points(spark, data_dir))
+
+
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sku_inventory")
 
@@ -574,10 +608,36 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = clustering.segment_customers(rfm.rfm_table(clean_transactions(spark, data_dir)))
+    """Six named clusters of the customers; writes the table, the clusters and the sweep over k."""
+    customers = cut_lineage(rfm.rfm_table(clean_transactions(spark, data_dir)))
+    sweep = published(clustering.kmeans_sweep(metrics.cluster_features(customers)), "kmeans_sweep")
+    for row in sweep.orderBy("k").collect():
+        log.info("%s clusters: inertia %.1f, silhouette %s", row.k, row.inertia, row.silhouette)
+    clusters = _saved_clusters(spark, customers)
+    columns = [*customers.columns, "Cluster", "ClusterLabel"]
+    table = published(clusters.place(customers).select(*columns), "customer_segments")
+    clustering.log_cluster_profile(table)
     return table
 
 
+def _saved_clusters(spark: SparkSession, customers: DataFrame) -> clustering.CustomerClusters:
+    """Clusters of ``customers``, saved and read back."""
+    folder = fresh_folder(spark, "customer-clusters")
+    clustering.CustomerClusters.fit(customers).save(folder)
+    log.info("customer clusters saved in %s", folder)
+    return clustering.CustomerClusters.load(spark, folder)
+
+
+def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's place among the clusters of 90 days ago, by the scaler and model saved then."""
+    then, now = rfm.metrics_then_and_now(clean_transactions(spark, data_dir), days=90)
+    return _saved_clusters(spark, then).place(now).select(
+        "CustomerID", (~F.col("known")).cast("int").alias("is_new"), "z_recency",
+        F.col("z_log_frequency").alias("z_frequency"), F.col("z_log_monetary").alias("z_monetary"),
+        "Cluster", "ClusterLabel", "center",
+    )
+
+
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_labels(_customers(spark, data_dir)).select("CustomerID", "Recency", "churned")
 
@@ -655,6 +715,21 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*rfm.RFM_TABLE_COLUMNS, "Churned", "ChurnProb", "ChurnLabel")
 
 
+def churn_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer buys nothing in the next 90 days, learned from the last 90."""
+    then, now = rfm.metrics_then_and_now(clean_transactions(spark, data_dir), days=90)
+    known, model = churn.train_next_period(then, now)
+    known = cut_lineage(known)
+    folder = fresh_folder(spark, "next-period-churn")
+    model.write().save(folder)
+    auc = metrics.roc_auc(known.filter(F.col("split") == "test"), "churned", "CutoffProb").first()[0]
+    rate = churn.churn_rate(known).first()[0]
+    log.info("%s of the customers stayed away, test AUC %s, model saved in %s", rate, auc, folder)
+    scored = churn.with_probability(model, churn.next_period_features(now), "ChurnProb").join(known, "CustomerID", "left")
+    columns = ["CustomerID", "Recency", "Frequency", "Monetary", "churned", "split", "CutoffProb", "ChurnProb"]
+    return published(scored.select(*columns), "churn_next_90_days")
+
+
 # --- forecasting -------------------------------------------------------------------
 
 
@@ -682,6 +757,11 @@ def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.model_summary(fits)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the daily forecasts on three past quarters that the models hadn't seen."""
+    return forecasting.forecast_backtest(_filled_saved_series(spark, data_dir))
+
+
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(forecasting.forecast_table(read_table(spark, data_dir, "forecast_rows")), "forecast_table")
 

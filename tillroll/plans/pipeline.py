@@ -85,9 +85,11 @@ class Refresh:
         feats = metrics.cluster_features(table)
         sweep = clustering.kmeans_sweep(feats)
         n_sweep = self.write(sweep, "kmeans_sweep")
-        clustered, model = clustering.segment_customers(table)
-        model.write().overwrite().save(self.path("models/kmeans"))
-        n = self.write(clustered, "rfm_clustered")
+        clusters = clustering.CustomerClusters.fit(table)
+        # Every run keeps its clusters, so that a table can be traced to the ones it was placed by.
+        clusters.save(self.path(f"models/clusters-{time.strftime('%Y%m%dT%H%M%S')}"))
+        placed = clusters.place(table).select(*table.columns, "Cluster", "ClusterLabel")
+        n = self.write(placed, "rfm_clustered")
         clustering.log_cluster_profile(self.read("rfm_clustered"))
         return {"kmeans_sweep": n_sweep, "rfm_clustered": n}
 
