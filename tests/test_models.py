@@ -80,6 +80,34 @@ def test_tree_shap_on_a_small_tree():
         assert phi[row][2] == 0.0
 
 
+def _random_tree(rng, depth, n_features):
+    columns = {c: [] for c in ("feature", "threshold", "left", "right", "value", "cover")}
+
+    def grow(level):
+        node = len(columns["value"])
+        leaf = level == depth or (level and rng.random() < 0.2)
+        for name, v in (("feature", -1 if leaf else rng.integers(n_features)), ("threshold", rng.normal()), ("left", -1),
+                        ("right", -1), ("value", rng.normal()), ("cover", float(rng.integers(0, 20)))):
+            columns[name].append(v)
+        if not leaf:
+            columns["left"][node], columns["right"][node] = grow(level + 1), grow(level + 1)
+        return node
+
+    grow(0)
+    return attributions.Tree(**columns)
+
+
+def test_tree_shap_equals_all_subsets_on_random_trees():
+    rng = np.random.default_rng(8)
+    for _ in range(15):
+        tree = _random_tree(rng, 4, 5)
+        x = rng.normal(size=(4, 5))
+        x[0, 2] = np.nan
+        phi = attributions.tree_shap(tree, x, 5)
+        for row in range(4):
+            assert np.allclose(phi[row], _brute_force_shapley(tree, x[row], 5))
+
+
 def test_attributions_add_up_to_the_margin(spark):
     rng = np.random.default_rng(3)
     rows = []

@@ -4,9 +4,8 @@ For one tree and a set S of known features, the expected output E[f | x_S]
 follows the tree: at a split on a known feature take the branch of x, at a
 split on an unknown feature average both branches weighted by their training
 cover.  A feature's Shapley value is the weighted sum over subsets S of the
-other features of E[f | x_{S+i}] − E[f | x_S].  A depth-4 tree splits on at
-most 15 nodes, so only the features the tree actually uses are enumerated and
-the computation is vectorised over a batch of customers.
+other features of E[f | x_{S+i}] − E[f | x_S].  That sum is taken leaf by leaf
+(see ``tree_shap``), vectorised over a batch of customers.
 
 The model's node table (split, children, prediction, cover) is read from its
 saved Parquet form and broadcast; it grows with the number of trees, not with
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 import math
 import os
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -64,27 +62,49 @@ class Tree:
         return walk(0)
 
 
+def leaf_paths(tree: Tree) -> list[tuple[float, dict[int, tuple[float, float, float]]]]:
+    """Each leaf's value and, for every feature on the way to it: the range that leads there
+    (above the first value, up to the second) and the share of training rows that did."""
+    found, open_ = [], [(0, {})]
+    while open_:
+        node, path = open_.pop()
+        if tree.left[node] < 0:
+            found.append((tree.value[node], path))
+            continue
+        feature, threshold = int(tree.feature[node]), tree.threshold[node]
+        above, upto, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        low, high = tree.left[node], tree.right[node]
+        total = tree.cover[low] + tree.cover[high]
+        left = tree.cover[low] / total if total > 0 else 0.5
+        open_.append((low, path | {feature: (above, min(upto, threshold), share * left)}))
+        open_.append((high, path | {feature: (max(above, threshold), upto, share * (1 - left))}))
+    return found
+
+
 def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Exact Shapley values (rows × n_features) of one tree's output."""
-    used = tree.used_features()
-    m = len(used)
+    """Exact Shapley values (rows × n_features) of one tree's output.
+
+    A leaf adds its value times one factor per feature on its path: whether the row
+    takes that way if the feature is known, the training share if not.  Summed over all
+    sets of known features by their size, such a product is a polynomial, so the work
+    grows with the leaves and the square of the depth, not with the number of sets.
+    """
     phi = np.zeros((len(x), n_features))
-    if m == 0:
-        return phi
-    cache = {}
-
-    def ev(s):
-        if s not in cache:
-            cache[s] = tree.expected(x, s)
-        return cache[s]
-
-    for i in used:
-        others = [f for f in used if f != i]
-        for size in range(len(others) + 1):
-            weight = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
-            for subset in combinations(others, size):
-                s = frozenset(subset)
-                phi[:, i] += weight * (ev(s | {i}) - ev(s))
+    for value, path in leaf_paths(tree):
+        size = len(path)
+        known = {f: (x[:, f] <= upto) | (upto == np.inf) for f, (_, upto, _) in path.items()}
+        known = {f: ok & ~(x[:, f] <= path[f][0]) for f, ok in known.items()}
+        for feature, (_, _, share) in path.items():
+            # By number of known features: the sum over all sets of the other features.
+            sums = [np.ones(len(x))]
+            for other, (_, _, unknown) in path.items():
+                if other != feature:
+                    longer = [unknown * s for s in sums] + [np.zeros(len(x))]
+                    for i, s in enumerate(sums):
+                        longer[i + 1] = longer[i + 1] + known[other] * s
+                    sums = longer
+            weights = (math.factorial(k) * math.factorial(size - k - 1) / math.factorial(size) for k in range(size))
+            phi[:, feature] += value * (known[feature] - share) * sum(w * s for w, s in zip(weights, sums))
     return phi
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import round_half_even, scalar_row
 from tillroll.functions.ranking import global_row_number
-from tillroll.operators.metrics import roc_auc
+from tillroll.operators.metrics import classification_report, roc_auc
 from tillroll.sources.tables import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -214,6 +214,18 @@ def test_auc(scored: DataFrame) -> DataFrame:
     return roc_auc(scored.filter(F.col("split") == "test"), "label", "prob")
 
 
+def tree_scores(model: GBTClassificationModel, split_rows: DataFrame) -> DataFrame:
+    """``split_rows`` with the trees' probability as ``prob``."""
+    return model.transform(assemble(split_rows, FEATURES)).withColumn("prob", vector_to_array("probability")[1])
+
+
+def log_quality(name: str, scored: DataFrame) -> None:
+    """Log the AUC and the class report on the test rows."""
+    log.info("%s: test AUC %s", name, test_auc(scored).first()[0])
+    for row in classification_report(scored.filter(F.col("split") == "test"), "label", "prob").collect():
+        log.info("%s, %s: precision %s, recall %s, f1 %s, %s rows", name, *row)
+
+
 def feature_columns(customers: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Add the model's feature columns (prefixed ``_f_``) to any customer table."""
     derived = {

@@ -159,14 +159,6 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return add_derived_columns(distinct).select(*CLEAN_COLUMNS)
 
 
-def write_clean(df: DataFrame, path: str) -> None:
-    """Write the cleaned table as Parquet partitioned by Year, replacing any earlier one.
-
-    Partitioning by Year lets report filters on years prune whole folders.
-    """
-    df.write.mode("overwrite").partitionBy("Year").parquet(path)
-
-
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows removed and left after each cleaning rule, in order.
 

@@ -154,12 +154,6 @@ def time_feature_tables(clean: DataFrame, top_n: int = 50) -> dict[str, DataFram
     }
 
 
-def write_time_features(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write every series table under ``folder``, replacing earlier copies."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
-
-
 def daily_sales_summary(daily: DataFrame) -> DataFrame:
     return daily.agg(
         F.avg("y").alias("avg_daily_revenue"),

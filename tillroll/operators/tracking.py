@@ -45,12 +45,3 @@ def current_metrics(customers: DataFrame, forecast_rows: DataFrame) -> DataFrame
         .unionByName(tracked_mape(forecast_rows))
         .unionByName(tracked_silhouette(customers))
     )
-
-
-def performance_tracking(
-    customers: DataFrame, forecast_rows: DataFrame, history: DataFrame, timestamp: str
-) -> DataFrame:
-    """The flattened history plus this run's metrics, each marked against its target."""
-    new = current_metrics(customers, forecast_rows).select(F.lit(timestamp).alias("timestamp"), "*")
-    flat = saved.flatten_metric_runs(history).unionByName(new)
-    return monitoring.metric_targets(flat)

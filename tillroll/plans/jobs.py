@@ -43,6 +43,7 @@ from tillroll.sources import models, saved
 from tillroll.sources.tables import (
     cut_lineage,
     fresh_folder,
+    input_signature,
     materialized,
     plan_fingerprint,
     published,
@@ -62,11 +63,20 @@ RAW_SOURCES = ("invoice_lines", "archive_lines")
 # --- ingest and cleaning -------------------------------------------------
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the current and legacy sheets into one raw line table."""
+def _source_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in RAW_SOURCES]
+
+
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and legacy sheets as one raw line table, not written."""
     return stack_sources({name: read_table(spark, data_dir, name) for name in RAW_SOURCES})
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the current and legacy sheets into one raw line table, written once per version of the sheets."""
+    return materialized(spark, "raw_lines", _source_paths(data_dir), lambda: raw_lines(spark, data_dir))
+
+
 def ingest_exported_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet of the exported workbooks in ``workbook_files`` as one raw line table, written for later jobs."""
     return published(workbook_lines(read_table(spark, data_dir, "workbook_files")), "workbook_lines")
@@ -78,14 +88,20 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales lines; logs how many rows each rule removed and left."""
+    cleaning.log_audit(cleaning_audit(spark, data_dir))
+    return clean_lines(spark, data_dir)
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales lines, written once per version of the raw sources and reused.
 
     The table is partitioned by Year, so year filters of the sales reports
     read only the chosen years' folders.
     """
     table = materialized(
-        spark, "clean_lines", [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES],
-        lambda: cleaning.clean_transactions(spread_if_narrow(ingest_workbooks(spark, data_dir))),
+        spark, "clean_lines", _source_paths(data_dir),
+        lambda: cleaning.clean_transactions(spread_if_narrow(raw_lines(spark, data_dir))),
         partition_by=["Year"],
     )
     return table.select(*CLEAN_COLUMNS)
@@ -124,18 +140,21 @@ def add_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(ingest_workbooks(spark, data_dir))
+    """Rows removed and left by each rule, counted once per version of the raw sources."""
+    return materialized(
+        spark, "cleaning_audit", _source_paths(data_dir), lambda: cleaning.cleaning_audit(raw_lines(spark, data_dir))
+    )
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.data_quality_report(clean_transactions(spark, data_dir))
+    return cleaning.data_quality_report(clean_lines(spark, data_dir))
 
 
 # --- customer value ------------------------------------------------------
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(clean_transactions(spark, data_dir))
+    return rfm.rfm_metrics(clean_lines(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,24 +182,29 @@ def rfm_segments_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_features(clean_transactions(spark, data_dir))
+    return rfm.customer_features(clean_lines(spark, data_dir))
 
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(rfm.rfm_table(clean_transactions(spark, data_dir)), "rfm_table")
+    table = published(rfm.rfm_table(clean_lines(spark, data_dir)), "rfm_table")
+    rfm.log_segments(table)
+    return table
 
 
 def rfm_table_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(rfm.rfm_table_by_value(clean_transactions(spark, data_dir)), "rfm_table_by_value")
+    table = published(rfm.rfm_table_by_value(clean_lines(spark, data_dir)), "rfm_table_by_value")
+    rfm.log_segments(table)
+    log.info("customers by value: %s", rfm.rfm_summary(table).first())
+    return table
 
 
 def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_transactions(spark, data_dir)
+    clean = clean_lines(spark, data_dir)
     return rfm.country_segments(rfm.rfm_table(clean), rfm.customer_features(clean))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_migration(clean_transactions(spark, data_dir), days=90)
+    return rfm.segment_migration(clean_lines(spark, data_dir), days=90)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,47 +220,47 @@ def segment_churn_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.cohort_retention(clean_transactions(spark, data_dir))
+    return rfm.cohort_retention(clean_lines(spark, data_dir))
 
 
 # --- baskets and returns -------------------------------------------------------
 
 
 def product_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.product_affinities(clean_transactions(spark, data_dir))
+    return baskets.product_affinities(clean_lines(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer; the pairs behind them are written for other jobs, too."""
     pairs = published(product_affinities(spark, data_dir), "product_affinities")
-    return baskets.product_recommendations(clean_transactions(spark, data_dir), pairs)
+    return baskets.product_recommendations(clean_lines(spark, data_dir), pairs)
 
 
 def returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.returns_report(ledger.sales_and_returns(ingest_workbooks(spark, data_dir)))
+    return ledger.returns_report(ledger.sales_and_returns(raw_lines(spark, data_dir)))
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.net_sales(ledger.sales_and_returns(ingest_workbooks(spark, data_dir)))
+    return ledger.net_sales(ledger.sales_and_returns(raw_lines(spark, data_dir)))
 
 
 # --- time series -------------------------------------------------------------
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.daily_sales(clean_transactions(spark, data_dir))
+    return timeseries.daily_sales(clean_lines(spark, data_dir))
 
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.weekly_sales(clean_transactions(spark, data_dir))
+    return timeseries.weekly_sales(clean_lines(spark, data_dir))
 
 
 def sku_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.sku_daily_sales(clean_transactions(spark, data_dir), top_n=50)
+    return timeseries.sku_daily_sales(clean_lines(spark, data_dir), top_n=50)
 
 
 def country_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.daily_sales(clean_transactions(spark, data_dir), by=["Country"])
+    return timeseries.daily_sales(clean_lines(spark, data_dir), by=["Country"])
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +268,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.enriched_daily(clean_transactions(spark, data_dir))
+    """The enriched daily series; the daily, weekly and top-product series are written, too."""
+    tables = timeseries.time_feature_tables(clean_lines(spark, data_dir))
+    return {name: published(table, name) for name, table in tables.items()}["daily_enriched"]
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +299,7 @@ def fill_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.sku_demand_stats(clean_transactions(spark, data_dir))
+    return inventory.sku_demand_stats(clean_lines(spark, data_dir))
 
 
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,16 +319,18 @@ def approx_demand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.sku_metadata(clean_transactions(spark, data_dir))
+    return inventory.sku_metadata(clean_lines(spark, data_dir))
 
 
 def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = inventory.inventory_table(clean_transactions(spark, data_dir))
-    return published(inventory.sorted_for_publishing(report), "inventory_report")
+    report = inventory.inventory_table(clean_lines(spark, data_dir))
+    report = published(inventory.sorted_for_publishing(report), "inventory_report")
+    inventory.log_tiers(report)
+    return report
 
 
 def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.reorder_point_backtest(clean_transactions(spark, data_dir), reorder_points(spark, data_dir))
+    return inventory.reorder_point_backtest(clean_lines(spark, data_dir), reorder_points(spark, data_dir))
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,50 +349,50 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overview_kpis(clean_transactions(spark, data_dir))
+    return reports.overview_kpis(clean_lines(spark, data_dir))
 
 
 def approx_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_overview_kpis(clean_transactions(spark, data_dir))
+    return reports.approx_overview_kpis(clean_lines(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.filter_options(
-        clean_transactions(spark, data_dir), _customers(spark, data_dir), _inventory(spark, data_dir)
+        clean_lines(spark, data_dir), _customers(spark, data_dir), _inventory(spark, data_dir)
     )
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_kpis(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.sales_kpis(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.monthly_revenue(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_products(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.top_products(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_countries(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.top_countries(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_weekday(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.revenue_by_weekday(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def seasonality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seasonality_pivot(reports.filter_sales(clean_transactions(spark, data_dir)))
+    return reports.seasonality_pivot(reports.filter_sales(clean_lines(spark, data_dir)))
 
 
 def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_preview(clean_transactions(spark, data_dir))
+    return reports.sales_preview(clean_lines(spark, data_dir))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the cleaned lines and of every saved table."""
-    tables = {"clean_transactions": clean_transactions(spark, data_dir)}
+    tables = {"clean_transactions": clean_lines(spark, data_dir)}
     for name in ("customer_scores", "forecast_rows", "sku_inventory", "metric_runs"):
         tables[name] = read_table(spark, data_dir, name)
     return reports.table_shapes(tables)
@@ -565,41 +593,42 @@ def metric_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACKING_RUN = "2024-07-01T00:00:00"
 
 
-def performance_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracking.performance_tracking(
-        _customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"),
-        read_table(spark, data_dir, "metric_runs"), TRACKING_RUN,
-    )
-
-
 def metrics_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append this run's computed metrics to a copy of the history and read it back."""
-    history = fresh_folder(spark, "metric-history")
-    read_table(spark, data_dir, "metric_runs").write.mode("overwrite").parquet(history)
+    """The metric history with this run's computed metrics.
+
+    The run is added as a file beside the stored history, which stays as it is.
+    """
     new = tracking.current_metrics(_customers(spark, data_dir), read_table(spark, data_dir, "forecast_rows"))
-    saved.append_metric_run(saved.metric_run(spark, TRACKING_RUN, new), history)
-    return saved.read_metric_history(spark, history)
+    added = fresh_folder(spark, "metric-history")
+    saved.append_metric_run(saved.metric_run(spark, TRACKING_RUN, new), added)
+    return saved.read_metric_history(spark, table_path(data_dir, "metric_runs"), added)
+
+
+def performance_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of the history and of this run, which is added to it, against its target."""
+    return monitoring.metric_targets(saved.flatten_metric_runs(metrics_log_append(spark, data_dir)))
 
 
 # --- clustering and churn models -------------------------------------------------
 
 
 def _scores_signature(spark: SparkSession, data_dir: str) -> tuple:
-    return models.input_signature(spark, [os.path.join(data_dir, "customer_scores.parquet")])
+    return input_signature(spark, [table_path(data_dir, "customer_scores")])
 
 
-def _kmeans_model(spark: SparkSession, data_dir: str, vectors: DataFrame, k: int = clustering.K):
-    path = models.model_path(spark, "kmeans", _scores_signature(spark, data_dir), plan_fingerprint(vectors), k,
-                             clustering.STARTS, clustering.SEED)
-    return models.load_or_fit(
-        spark, path, lambda: clustering.fit_kmeans(vectors, k), KMeansModel.load
-    )
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of six cluster centers for each customer (fitted once, then reused)."""
+    vectors = clustering.feature_vectors(metrics.cluster_features(_customers(spark, data_dir)))
+    path = models.model_path(spark, "kmeans", _scores_signature(spark, data_dir), plan_fingerprint(vectors),
+                             clustering.K, clustering.STARTS, clustering.SEED)
 
+    def fit():
+        vectors.persist()
+        model = clustering.fit_kmeans(vectors)
+        vectors.unpersist()
+        return model
 
-def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = metrics.cluster_features(_customers(spark, data_dir))
-    vectors = clustering.feature_vectors(feats).persist()
-    model = _kmeans_model(spark, data_dir, vectors)
+    model = models.load_or_fit(spark, path, fit, KMeansModel.load)
     return model.transform(vectors).select("CustomerID", F.col("prediction").cast("int").alias("Cluster"))
 
 
@@ -609,7 +638,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six named clusters of the customers; writes the table, the clusters and the sweep over k."""
-    customers = cut_lineage(rfm.rfm_table(clean_transactions(spark, data_dir)))
+    customers = cut_lineage(rfm.rfm_table(clean_lines(spark, data_dir)))
     sweep = published(clustering.kmeans_sweep(metrics.cluster_features(customers)), "kmeans_sweep")
     for row in sweep.orderBy("k").collect():
         log.info("%s clusters: inertia %.1f, silhouette %s", row.k, row.inertia, row.silhouette)
@@ -630,7 +659,7 @@ def _saved_clusters(spark: SparkSession, customers: DataFrame) -> clustering.Cus
 
 def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's place among the clusters of 90 days ago, by the scaler and model saved then."""
-    then, now = rfm.metrics_then_and_now(clean_transactions(spark, data_dir), days=90)
+    then, now = rfm.metrics_then_and_now(clean_lines(spark, data_dir), days=90)
     return _saved_clusters(spark, then).place(now).select(
         "CustomerID", (~F.col("known")).cast("int").alias("is_new"), "z_recency",
         F.col("z_log_frequency").alias("z_frequency"), F.col("z_log_monetary").alias("z_monetary"),
@@ -639,7 +668,9 @@ def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_labels(_customers(spark, data_dir)).select("CustomerID", "Recency", "churned")
+    labelled = churn.churn_labels(_customers(spark, data_dir)).select("CustomerID", "Recency", "churned")
+    log.info("churn rate %s", churn.churn_rate(labelled).first()[0])
+    return labelled
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -656,8 +687,18 @@ def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _, _ = churn.train_logistic(_split_features(spark, data_dir))
-    return scored.select("CustomerID", "split", "prob")
+    return _baseline(spark, _split_features(spark, data_dir)).select("CustomerID", "split", "prob")
+
+
+def _baseline(spark: SparkSession, split_rows: DataFrame) -> DataFrame:
+    """Rows scored by the logistic baseline, whose scaler and model are saved."""
+    scored, scaler, model = churn.train_logistic(split_rows)
+    folder = fresh_folder(spark, "churn-logistic")
+    scaler.write().save(os.path.join(folder, "scaler"))
+    model.write().save(os.path.join(folder, "model"))
+    log.info("logistic churn model saved in %s", folder)
+    churn.log_quality("logistic", scored)
+    return scored
 
 
 def _churn_trees(spark: SparkSession, data_dir: str):
@@ -675,10 +716,9 @@ def _churn_trees(spark: SparkSession, data_dir: str):
 
 def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, model, _ = _churn_trees(spark, data_dir)
-    assembled = churn.assemble(rows, churn.FEATURES)
-    return model.transform(assembled).select(
-        "CustomerID", "split", vector_to_array("probability")[1].alias("prob")
-    )
+    scored = churn.tree_scores(model, rows)
+    churn.log_quality("boosted trees", scored)
+    return scored.select("CustomerID", "split", "prob")
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -697,27 +737,32 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label customers of the line tables, train both learners, score every customer."""
-    table = rfm.rfm_table(clean_transactions(spark, data_dir)).withColumn(
-        "Churned", (F.col("Recency") >= churn.CHURN_THRESHOLD_DAYS).cast("int")
-    )
-    table = cut_lineage(table)
-    split_rows = churn.stratified_split(churn.churn_features(table))
-    sig = models.input_signature(
-        spark, [os.path.join(data_dir, f"{s}.parquet") for s in RAW_SOURCES]
-    )
-    path = models.model_path(spark, "churn-model-trees", sig, churn.FEATURES, churn.TREES, churn.DEPTH,
-                             churn.SEED)
+    """Label customers of the line tables, train both learners, score every customer.
+
+    Both models are saved and their quality on the test rows is logged; the mean
+    attribution of each feature is written beside the scored customers.
+    """
+    table = rfm.rfm_table(clean_lines(spark, data_dir))
+    table = cut_lineage(table.withColumn("Churned", (F.col("Recency") >= churn.CHURN_THRESHOLD_DAYS).cast("int")))
+    log.info("churn rate %s", churn.churn_rate(table, "Churned").first()[0])
+    split_rows = cut_lineage(churn.stratified_split(churn.churn_features(table)))
+    _baseline(spark, split_rows)
+    # The same customers and settings give the same trees.
+    content = split_rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*split_rows.columns))).first()
+    path = models.model_path(spark, "churn-model-trees", tuple(content), churn.FEATURES, churn.TREES, churn.DEPTH, churn.SEED)
     model = models.load_or_fit(
         spark, path, lambda: churn.train_boosted_trees(split_rows)[1], GBTClassificationModel.load
     )
+    churn.log_quality("boosted trees", churn.tree_scores(model, split_rows))
+    effects = attributions.attributions(split_rows, churn.FEATURES, *attributions.load_trees(spark, path))
+    published(attributions.feature_importance(effects), "churn_feature_importance")
     scored = churn.score_customers(table, model)
-    return scored.select(*rfm.RFM_TABLE_COLUMNS, "Churned", "ChurnProb", "ChurnLabel")
+    return published(scored.select(*rfm.RFM_TABLE_COLUMNS, "Churned", "ChurnProb", "ChurnLabel"), "churn_model")
 
 
 def churn_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each customer buys nothing in the next 90 days, learned from the last 90."""
-    then, now = rfm.metrics_then_and_now(clean_transactions(spark, data_dir), days=90)
+    then, now = rfm.metrics_then_and_now(clean_lines(spark, data_dir), days=90)
     known, model = churn.train_next_period(then, now)
     known = cut_lineage(known)
     folder = fresh_folder(spark, "next-period-churn")
@@ -753,8 +798,18 @@ def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    fits = forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="fallback")
-    return forecasting.model_summary(fits)
+    return forecasting.model_summary(_saved_fits(_filled_saved_series(spark, data_dir), "forecast_models"))
+
+
+def _saved_fits(filled: DataFrame, name: str) -> DataFrame:
+    """Forecasts of every series; they are written with the fitted coefficients and the quality of each model."""
+    fits = published(forecasting.forecast_series(filled, mode="fallback"), name)
+    quality = forecasting.model_summary(fits).groupBy("model_type").agg(
+        F.count(F.lit(1)).alias("series"), F.avg("mape").alias("mape"), F.max("training_days").alias("days")
+    )
+    for row in quality.collect():
+        log.info("%s: %s series by %s, %s days at most, mean error %s %%", name, row.series, row.model_type, row.days, row.mape)
+    return fits
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -768,28 +823,28 @@ def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total daily revenue: actual days, then 90 forecast days (seasonal model, else ARIMA)."""
-    daily = timeseries.daily_sales(clean_transactions(spark, data_dir)).withColumn("series", F.lit("TOTAL"))
+    daily = timeseries.daily_sales(clean_lines(spark, data_dir)).withColumn("series", F.lit("TOTAL"))
     daily = cut_lineage(daily.select("series", "ds", "y"))
     filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
-    fits = forecasting.forecast_series(filled, mode="fallback")
+    fits = _saved_fits(filled, "revenue_models")
     return published(forecasting.published_forecast(daily, fits).drop("series"), "revenue_forecast")
 
 
 def country_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue 90 days ahead for every customer country, one model per country."""
-    daily = timeseries.daily_sales(clean_transactions(spark, data_dir), by=["Country"])
+    daily = timeseries.daily_sales(clean_lines(spark, data_dir), by=["Country"])
     daily = cut_lineage(daily.select(F.col("Country").alias("series"), "ds", "y"))
     filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
-    fits = forecasting.forecast_series(filled, mode="fallback")
+    fits = _saved_fits(filled, "country_models")
     return forecasting.published_forecast(daily, fits).withColumnRenamed("series", "Country")
 
 
 def sku_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 top-revenue products, one model each, spread across the cluster."""
-    daily = timeseries.sku_daily_sales(clean_transactions(spark, data_dir), top_n=50)
+    daily = timeseries.sku_daily_sales(clean_lines(spark, data_dir), top_n=50)
     daily = cut_lineage(daily.select(F.col("StockCode").alias("series"), "ds", "y"))
     filled = timeseries.fill_daily_gaps(daily, keys=["series"], target="y")
-    fits = forecasting.forecast_series(filled, mode="fallback")
+    fits = _saved_fits(filled, "sku_models")
     return forecasting.published_forecast(daily, fits).withColumnRenamed("series", "StockCode")
 
 
@@ -806,9 +861,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload the scaler, clustering, churn and forecast models, then score with them."""
     customers = _customers(spark, data_dir)
     folder = fresh_folder(spark, "models")
-    feats = metrics.cluster_features(customers)
-    vectors = clustering.feature_vectors(feats).persist()
-    clustering.fit_kmeans(vectors).write().overwrite().save(os.path.join(folder, "kmeans"))
+    clustering.CustomerClusters.fit(customers).save(os.path.join(folder, "clusters"))
     rows, trees, _ = _churn_trees(spark, data_dir)
     trees.write().overwrite().save(os.path.join(folder, "churn_trees"))
     _, scaler, logistic = churn.train_logistic(rows)
@@ -817,13 +870,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = forecasting.forecast_series(_filled_saved_series(spark, data_dir), mode="fallback")
     fits.filter(F.col("kind") == "model").write.mode("overwrite").parquet(os.path.join(folder, "forecast_models"))
 
-    kmeans = KMeansModel.load(os.path.join(folder, "kmeans"))
+    clusters = clustering.CustomerClusters.load(spark, os.path.join(folder, "clusters"))
     loaded_trees = GBTClassificationModel.load(os.path.join(folder, "churn_trees"))
     loaded_scaler = StandardScalerModel.load(os.path.join(folder, "churn_scaler"))
     loaded_lr = LogisticRegressionModel.load(os.path.join(folder, "churn_logistic"))
-    clustered = kmeans.transform(vectors).select(
-        "CustomerID", F.col("prediction").cast("int").alias("Cluster"), F.monotonically_increasing_id().alias("_r")
-    )
     assembled = churn.assemble(rows, churn.FEATURES)
     tree_prob = loaded_trees.transform(assembled).select(
         "CustomerID", vector_to_array("probability")[1].alias("ChurnProb")
@@ -838,7 +888,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("forecast_models")
     )
     return (
-        clustered.groupBy("CustomerID").agg(F.min("Cluster").alias("Cluster"))
+        clusters.place(customers.select("CustomerID", "Recency", "Frequency", "Monetary")).groupBy("CustomerID").agg(F.min("Cluster").alias("Cluster"))
         .join(scores, "CustomerID", "left")
         .withColumns(scalar_row(models_used))
     )

@@ -114,8 +114,8 @@ class Refresh:
         model.write().overwrite().save(self.path("models/churn_trees"))
         lr.write().overwrite().save(self.path("models/churn_logistic"))
         scaler.write().overwrite().save(self.path("models/churn_scaler"))
-        log.info("test AUC: trees %s, logistic %s", churn.test_auc(scored).first()[0],
-                 churn.test_auc(lr_scored).first()[0])
+        churn.log_quality("boosted trees", scored)
+        churn.log_quality("logistic", lr_scored)
         customers = churn.score_customers(table, model)
         return {"churn_split": n_split, "rfm_with_churn": self.write(customers, "rfm_with_churn")}
 

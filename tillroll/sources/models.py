@@ -24,22 +24,6 @@ def model_path(spark: SparkSession, name: str, *key_parts: Any) -> str:
     return os.path.join(work_root(spark), "models", f"{name}-{digest}")
 
 
-def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """Paths with their sizes and modification times, so changed inputs get a new model."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if fs.exists(hp):
-            st = fs.getContentSummary(hp)
-            sig.append((p, st.getLength(), fs.getFileStatus(hp).getModificationTime()))
-        else:
-            sig.append((p, None, None))
-    return tuple(sig)
-
-
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], Any], loader: Callable[[str], Any]):
     """Load the model saved at ``path``, or fit it, save it there and return it."""
     if _exists(spark, os.path.join(path, "metadata")):

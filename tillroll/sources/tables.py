@@ -90,7 +90,7 @@ def published(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _signature(spark: SparkSession, paths: list[str]) -> tuple:
+def input_signature(spark: SparkSession, paths: list[str]) -> tuple:
     """Each path with a checksum of its files' names, sizes and times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -129,17 +129,18 @@ def materialized(
     import hashlib
 
     plan = build()
-    key = repr((_signature(spark, inputs), plan_fingerprint(plan), partition_by))
+    key = repr((input_signature(spark, inputs), plan_fingerprint(plan), partition_by))
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     path = os.path.join(work_root(spark), "tables", f"{name}-{digest}")
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(done):
-        writer = plan.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        # Written under a name of its own, so that jobs that start together don't disturb each other.
+        own = f"{path}-{uuid.uuid4().hex[:12]}"
+        plan.write.parquet(own, partitionBy=partition_by)
+        if fs.exists(done) or not fs.rename(jvm.org.apache.hadoop.fs.Path(own), done.getParent()):
+            path = own
     # Without a row there is no file to take the columns from.
     table = spark.read.schema(plan.schema).parquet(path)
     if partition_by:
