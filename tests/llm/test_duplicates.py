@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, SCHEMA, lowered, prose, vocabulary, words_of
@@ -79,3 +80,28 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert duplicates.duplicate_groups(none).count() == 0
     assert duplicates.one_of_each_group(none).count() == 0
+
+
+def test_profiles_never_rule_out_similar_sets():
+    rng = np.random.default_rng(4)
+    like = duplicates.Similarity(5, 80)
+    for size in (500, 2_100, 30_000, 90_000):
+        pool = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2)
+        # The second set shares nine tenths of the first one, the third nothing.
+        sets = [pool[:size], pool[size // 10 : size + size // 10], pool[size:]]
+        unit = duplicates.profile_unit(np.array([size]))
+        coarse = [-(-np.bincount(s >> np.uint64(56), minlength=256) // unit) for s in sets]
+        assert duplicates.near_enough(coarse[0][None], coarse[1][None], np.array([size]), np.array([size]), like)[0]
+        fine = [np.frombuffer(duplicates.fine_profile(s), np.uint8).astype(int) for s in sets]
+        if size <= duplicates.COARSE_SIZE:
+            assert not len(fine[0])
+        else:
+            assert size - size // 10 <= np.minimum(fine[0], fine[1]).sum()
+            assert np.minimum(fine[0], fine[2]).sum() < 0.88 * size
+
+
+def test_signatures_of_the_same_nodes_are_kept_once(spark):
+    rows = [(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (3, 12), (4, 10), (4, 11), (4, 12)]
+    members = spark.createDataFrame(rows, "signature bigint, node bigint")
+    kept = duplicates.one_signature_each(members).collect()
+    assert sorted(map(tuple, kept)) == [r for r in rows if r[0] != 2]

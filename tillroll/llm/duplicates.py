@@ -38,9 +38,13 @@ BAND_POWER = 2
 SPARE_PARTS = 2
 #: Bytes kept of a shingle's fingerprint when two sets are compared.
 CODE_BYTES = 5
-#: Cells of a profile, and the largest set whose cells are sure not to overflow.
+#: Cells of a profile, and how many shingles a set may have for each unit of its counts:
+#: a cell then holds about 78 units, far from the 255 it has room for.
 PROFILE = 256
 PROFILED_SIZE = 20_000
+#: Larger sets have a second profile with a cell for every four to eight shingles; the first
+#: one says little about them.
+COARSE_SIZE = 2_048
 #: Up to so many nodes of a signature are paired by a join, more in blocks of bounded size.
 FEW_NODES = 16
 BLOCK_NODES = 512
@@ -227,16 +231,21 @@ def _set_codes(value: pa.Scalar) -> np.ndarray:
     return np.sort(whole.view(np.uint64).ravel())
 
 
+def profile_unit(sizes: np.ndarray) -> np.ndarray:
+    """How many shingles one unit of a profile stands for."""
+    return 1 + np.asarray(sizes, np.int64) // PROFILED_SIZE
+
+
 def near_enough(x: np.ndarray, y: np.ndarray, n_x, n_y, like: Similarity) -> np.ndarray:
     """Which pairs of sets their sizes and profiles don't rule out.
 
-    A profile counts a set's shingles by hash value; two sets can't have more shingles
-    in common than their profiles have.
+    A profile counts a set's shingles by hash value, rounded up to whole units; two sets
+    can't have more shingles in common than their profiles have.
     """
-    common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-    larger = np.maximum(n_x, n_y)
-    near = (100 * common >= like.percent * (n_x + n_y - common)) | (larger > PROFILED_SIZE)
-    return near & (100 * np.minimum(n_x, n_y) >= like.percent * larger)
+    common = np.minimum(x * profile_unit(n_x)[..., None], y * profile_unit(n_y)[..., None]).sum(axis=1)
+    return (100 * common >= like.percent * (n_x + n_y - common)) & (
+        100 * np.minimum(n_x, n_y) >= like.percent * np.maximum(n_x, n_y)
+    )
 
 
 def near_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
@@ -255,6 +264,33 @@ def near_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def fine_profile(code: np.ndarray) -> bytes:
+    """How many shingles of one set lie in each equal range of hash values; empty for a small set."""
+    if len(code) <= COARSE_SIZE:
+        return b""
+    bits = (len(code) // 8).bit_length()
+    return np.bincount(code >> np.uint64(64 - bits), minlength=1 << bits).clip(max=255).astype(np.uint8).tobytes()
+
+
+def finely_near_pairs(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The node pairs (a, b) that the second profiles don't rule out, where both have one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = np.ones(batch.num_rows, bool)
+            for i in range(batch.num_rows):
+                x, y = (np.frombuffer(batch[c][i].as_buffer(), np.uint8) for c in ("fine_a", "fine_b"))
+                if len(x) and len(y):
+                    cells = min(len(x), len(y))
+                    x, y = (v.reshape(cells, -1).sum(axis=1, dtype=np.int64) for v in (x, y))
+                    common = int(np.minimum(x, y).sum())
+                    near[i] = 100 * common >= like.percent * (int(x.sum() + y.sum()) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    a, b = (sets.select(F.col("node").alias(x), F.col("fine").alias(f"fine_{x}")) for x in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a bigint, b bigint")
+
+
 def near_pairs_in_blocks(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """The same for all pairs of a signature's nodes that are not connected yet.
 
@@ -296,27 +332,29 @@ def compare(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
                 keep[i] = 100 * common >= like.percent * (len(x) + len(y) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
+    pairs = stored(finely_near_pairs(pairs, sets, like), "finely-near-pairs")
+    sets = only_listed(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose doc_id is not in ``listed``, before any shuffle.
+def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``listed``, before any shuffle.
 
-    The ids are hashed into a bitmap of fixed size that every worker gets.  It lets all
+    The keys are hashed into a bitmap of fixed size that every worker gets.  It lets all
     listed rows through, and others by chance; a join must follow.
     """
-    spark = docs.sparkSession
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
-    rows = (
+    spark = rows.sparkSession
+    place = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    parts = (
         listed.select(place.alias("place"))
         .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     )
     bitmap = np.zeros((BITMAP_BITS // 32768 + 1, 4096), np.uint8)
-    for row in rows.toLocalIterator():
-        bitmap[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    for part in parts.toLocalIterator():
+        bitmap[part.bucket] = np.frombuffer(part.bits, np.uint8)
     # Bucket b holds the places from 32768 (b - 1) + 1 on; place 0 is in bucket 0 or 1.
     shared = spark.sparkContext.broadcast(bitmap)
 
@@ -326,11 +364,11 @@ def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
             yield pa.array((shared.value[b, i >> 3] >> (i & 7).astype(np.uint8)) & 1 == 1)
 
     passes = F.arrow_udf(run, "boolean")
-    return docs.filter(passes(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    return rows.filter(passes(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
 
 
 def node_sets(docs: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
-    """Size, profile and shingles of some nodes, each taken from one document.
+    """Size, profiles and shingles of some nodes, each taken from one document.
 
     ``nodes`` has node and doc_id.
     """
@@ -341,16 +379,19 @@ def node_sets(docs: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
                 code, owner, sizes = shingle_sets(texts, like.shingle_words)
                 node = pa.array(set_codes(code, owner, len(texts)).view(np.int64))
                 cells = owner * PROFILE + (code >> np.uint64(56)).astype(np.int64)
-                profile = np.bincount(cells, minlength=PROFILE * len(texts)).clip(max=255).astype(np.uint8)
-                columns = [node, pa.array(sizes), packed(profile, np.arange(len(texts) + 1) * PROFILE), _set_bytes(code, sizes)]
-                out = pa.RecordBatch.from_arrays(columns, ["node", "n", "profile", "shingles"])
+                profile = np.bincount(cells, minlength=PROFILE * len(texts))
+                profile = -(-profile // np.repeat(profile_unit(sizes), PROFILE)).clip(max=255).astype(np.uint8)
+                fine = [fine_profile(c) for c in np.split(code, np.cumsum(sizes)[:-1])]
+                columns = [node, pa.array(sizes), packed(profile, np.arange(len(texts) + 1) * PROFILE), pa.array(fine, pa.binary())]
+                columns.append(_set_bytes(code, sizes))
+                out = pa.RecordBatch.from_arrays(columns, ["node", "n", "profile", "fine", "shingles"])
                 # Another text may carry the same doc_id.
                 yield out.filter(pa.compute.equal(node, batch["wanted"].slice(low, len(texts))))
 
     wanted = stored(nodes.select("doc_id", F.col("node").alias("wanted")), "wanted-documents")
-    texts = only_listed(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted)
+    texts = only_listed(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted, "doc_id")
     texts = texts.join(wanted, "doc_id").select("wanted", "text")
-    return texts.mapInArrow(run, "node bigint, n bigint, profile binary, shingles binary").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node bigint, n bigint, profile binary, fine binary, shingles binary").dropDuplicates(["node"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -399,6 +440,15 @@ def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(current.join(groups, "signature"), "open-signatures")
 
 
+def one_signature_each(members: DataFrame) -> DataFrame:
+    """``members`` with only one of the signatures that exactly the same nodes have."""
+    marks = members.groupBy("signature").agg(
+        F.bit_xor(F.xxhash64("node")).alias("mark"), F.count(F.lit(1)).alias("size")
+    )
+    one = marks.groupBy("mark", "size").agg(F.min("signature").alias("signature")).select("signature")
+    return members.join(one, "signature", "left_semi")
+
+
 def similar_links(members: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """(node, component) over all links between nodes that share a signature.
 
@@ -435,7 +485,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     on_workers(spark)
     like = Similarity(shingle_words, percent)
     each = stored(document_sets(docs, like), "shingle-sets")
-    members = stored(shared_signatures(docs, like), "shared-signatures")
+    members = stored(one_signature_each(stored(shared_signatures(docs, like), "all-signatures")), "shared-signatures")
     smallest = each.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = members.select("node").distinct().join(smallest, "node")
     sets = stored(node_sets(docs, wanted, like), "candidate-sets")
