@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents, on_workers, stored, sums_before
 from tillroll.llm.textwords import text_slices, words_of
+from tillroll.llm.wordstore import Ragged, WordStore
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-#: The ids of this many distinct words are kept between batches and tasks.
-CACHE_WORDS = 1_000_000
 
 PIECES = "doc_id bigint, start bigint, length int, ids_crc32 bigint, doc_tokens bigint"
 
@@ -43,43 +42,20 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.forget()
-
-    def forget(self) -> None:
-        # Entry 0 stands for the end of a document.
-        self.codes, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.bounds = np.array([END_ID], np.uint32), np.array([0, 1], np.int64)
-
-    def entries(self, codes: np.ndarray, spell) -> np.ndarray:
-        """For each word code, its entry; ``spell(i)`` gives the text of word i."""
-        unique, first, inverse = np.unique(codes, return_index=True, return_inverse=True)
-        if len(self.codes) + len(unique) > CACHE_WORDS:
-            self.forget()
-        at = np.searchsorted(self.codes, unique)
-        known = at < len(self.codes)
-        known[known] = self.codes[at[known]] == unique[known]
-        if not known.all():
-            new = [e.ids for e in self.tokenizer.encode_batch_fast([spell(i) for i in first[~known]], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            entry = np.arange(len(new)) + len(self.bounds) - 1
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-            self.codes = np.insert(self.codes, at[~known], unique[~known])
-            self.entry = np.insert(self.entry, at[~known], entry)
-            at = np.searchsorted(self.codes, unique)
-        return self.entry[at][inverse]
+        self.known = WordStore(self.encode)
+
+    def encode(self, words: list[bytes]) -> list[Ragged]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return [Ragged(np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes)]
 
     def documents(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``END_ID``, and where each text's ids begin."""
-        words = words_of(texts)
-        data = texts.data.tobytes()
-        entry = self.entries(words.code, lambda i: data[words.start[i] : words.end[i]].decode())
-        last = np.cumsum(words.counts)
-        entry = np.insert(entry, last, 0)
-        begin, size = self.bounds[entry], np.diff(self.bounds)[entry]
-        total = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
-        return ids, total[np.concatenate([[0], last + np.arange(1, len(texts) + 1)])]
+        words, data = words_of(texts), texts.data.tobytes()
+        entry = self.known.entries(words.code, lambda i: data[words.start[i] : words.end[i]])
+        ids = self.known.facts[0].take(entry)
+        bounds = ids.regroup(words.counts)
+        return np.insert(ids.values, bounds[1:], END_ID), bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=1)
