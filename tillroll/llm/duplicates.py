@@ -50,8 +50,8 @@ FEW_NODES = 16
 BLOCK_NODES = 512
 #: Different nodes that a group's nodes are compared with in the second round.
 HUBS = 16
-#: Size of the bitmap of wanted documents: 16 MB.
-BITMAP_BITS = 1 << 27
+#: Size of the bitmap of wanted rows: 4 MB.
+BITMAP_BITS = 1 << 25
 
 
 class Similarity:
@@ -242,7 +242,12 @@ def near_enough(x: np.ndarray, y: np.ndarray, n_x, n_y, like: Similarity) -> np.
     A profile counts a set's shingles by hash value, rounded up to whole units; two sets
     can't have more shingles in common than their profiles have.
     """
-    common = np.minimum(x * profile_unit(n_x)[..., None], y * profile_unit(n_y)[..., None]).sum(axis=1)
+    x, y = np.broadcast_arrays(x, y)
+    units = [np.broadcast_to(profile_unit(n), len(x)) for n in (n_x, n_y)]
+    common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    # Only the largest sets count in units of several shingles.
+    large = np.flatnonzero((units[0] > 1) | (units[1] > 1))
+    common[large] = np.minimum(x[large] * units[0][large, None], y[large] * units[1][large, None]).sum(axis=1)
     return (100 * common >= like.percent * (n_x + n_y - common)) & (
         100 * np.minimum(n_x, n_y) >= like.percent * np.maximum(n_x, n_y)
     )

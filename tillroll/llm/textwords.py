@@ -88,6 +88,8 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         high = max(low + 1, int(np.searchsorted(ends, ends[low] + most, side="right")) - 1)
         yield low, Texts(whole[ends[low] : ends[high]], ends[low : high + 1] - ends[low])
         low = high
+    # A worker lives on after its task; what this batch took would stay with it.
+    pa.default_memory_pool().release_unused()
 
 
 def running_code(texts: Texts, lower: bool = False) -> np.ndarray:
