@@ -6,7 +6,7 @@ from datetime import datetime
 from tillroll.operators import inventory, timeseries
 from tillroll.plans import jobs
 from tillroll.sources import saved
-from tillroll.sources.tables import _signature
+from tillroll.sources.tables import input_signature
 
 CLEAN = (
     "Invoice string, StockCode string, Description string, Quantity bigint, InvoiceDate timestamp_ntz, "
@@ -74,7 +74,7 @@ def test_a_replaced_file_of_equal_size_is_noticed(spark, tmp_path):
     (tmp_path / "t" / "part=1").mkdir(parents=True)
     file = tmp_path / "t" / "part=1" / "x"
     file.write_text("one")
-    before = _signature(spark, [str(tmp_path / "t")])
-    assert before == _signature(spark, [str(tmp_path / "t")])
+    before = input_signature(spark, [str(tmp_path / "t")])
+    assert before == input_signature(spark, [str(tmp_path / "t")])
     os.utime(file, (1, 1))
-    assert before != _signature(spark, [str(tmp_path / "t")])
+    assert before != input_signature(spark, [str(tmp_path / "t")])
