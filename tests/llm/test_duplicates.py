@@ -76,6 +76,22 @@ def test_one_of_each_group_stays(spark):
     assert sorted(i for i in ids if i is not None) == sorted(leaders) and ids.count(None) == 1
 
 
+def test_rows_with_the_same_or_no_id(spark):
+    rng, words = random.Random(8), vocabulary(2000)
+    a, b = ([rng.choice(words) for _ in range(200)] for _ in range(2))
+    # The first and the last text are linked only through the middle one, which has no doc_id.
+    middle = a[:20] + b[:15] + a[35:]
+    chain = [" ".join(t) for t in (a, middle, middle[:100] + b[20:35] + middle[115:])]
+    assert [r[2] for r in expected(list(enumerate(chain)), 5, 80)] == [0, 0, 0]
+    assert [r[2] for r in expected([(0, chain[0]), (2, chain[2])], 5, 80)] == [0, 2]
+    rows = [(5, chain[0], "en", "x"), (None, chain[1], "en", "x"), (6, chain[2], "en", "x"), (5, " ".join(b), "en", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.component_id for r in duplicates.duplicate_groups(docs).collect()} == {5}
+    # The second text under 5 is no copy of the first one.
+    kept = duplicates.one_of_each_group(docs).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(5, chain[0]), (5, " ".join(b)), (None, chain[1])], key=str)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert duplicates.duplicate_groups(none).count() == 0

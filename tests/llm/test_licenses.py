@@ -39,5 +39,11 @@ def test_shortened_padded_and_related_notices(spark):
     assert [(r.license, r.n_notices) for r in sorted(got, key=lambda r: r.doc_id)] == [(x, 1) for x in texts.values()]
 
 
+def test_a_long_collection_of_notices(spark):
+    notices = [licenses.TEMPLATES[i % 3][1] for i in range(5_000)]
+    got = licenses.license_notices(spark.createDataFrame([(1, " and also | ".join(notices), "en", "web")], SCHEMA)).collect()
+    assert [(r.license, r.score, r.n_notices) for r in got] == [("Apache-2.0", 1.0, 5_000)]
+
+
 def test_no_documents(spark):
     assert licenses.license_notices(spark.createDataFrame([], SCHEMA)).count() == 0

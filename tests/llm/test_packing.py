@@ -65,5 +65,24 @@ def test_patterns_use_every_length_once():
         assert used == histogram
 
 
+def test_sequences_follow_the_stored_order(spark, vocabulary_file, tmp_path):
+    rng, words = random.Random(5), vocabulary()
+    rows = [(i, prose(rng, words, rng.randint(20, 900)), "en", "web") for i in range(2_000)]
+    # Two files, each in order; the numbers of the documents run backwards.
+    docs = spark.createDataFrame([(2_000 - i, *r) for i, *r in rows], SCHEMA)
+    docs.repartitionByRange(2, (-docs.doc_id)).sortWithinPartitions((-docs.doc_id)).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    got = packing.pack_documents(stored, vocabulary_file, in_order=True).collect()
+    sequences = 1 + max(r.sequence_id for r in got)
+    assert {r.doc_id for r in got} == {2_000 - i for i in range(2_000)}
+    total, before = sum(r.length for r in got), 0
+    for r in sorted(got, key=lambda r: (-r.doc_id, r.start)):
+        assert abs(r.sequence_id / sequences - before / total) < 1.5 / packing.SPANS
+        before += r.length
+    assert sequences <= 1.05 * total / 2048 + packing.SPANS
+
+
 def test_no_documents(spark, vocabulary_file):
-    assert packing.pack_documents(spark.createDataFrame([], SCHEMA), vocabulary_file).count() == 0
+    none = spark.createDataFrame([], SCHEMA)
+    assert packing.pack_documents(none, vocabulary_file).count() == 0
+    assert packing.pack_documents(none, vocabulary_file, in_order=True).count() == 0

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import bucket_count, documents, free_name, on_workers, stored
@@ -25,6 +25,7 @@ from tillroll.llm.textwords import (
     Words,
     binary_values,
     first_of_runs,
+    free_unused,
     mix,
     packed,
     shingle_codes,
@@ -136,8 +137,17 @@ def signatures(code: np.ndarray, owner: np.ndarray, sizes: np.ndarray, like: Sim
     return np.concatenate(found), np.concatenate(owners)
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """key, doc_id and text; only rows that repeat both doc_id and text share a key."""
+    return docs.select(row_key(), F.col("doc_id").cast("bigint"), "text")
+
+
+def row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("key")
+
+
 def document_sets(docs: DataFrame, like: Similarity) -> DataFrame:
-    """doc_id, node (fingerprint of its shingle set, null if empty) and n_shingles."""
+    """key, doc_id, node (fingerprint of its shingle set, null if empty) and n_shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,12 +155,16 @@ def document_sets(docs: DataFrame, like: Similarity) -> DataFrame:
                 code, owner, sizes = shingle_sets(texts, like.shingle_words)
                 node = set_codes(code, owner, len(texts)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, len(texts)), pa.array(node, mask=sizes == 0), pa.array(sizes)],
-                    ["doc_id", "node", "n_shingles"],
+                    [
+                        batch["key"].slice(low, len(texts)),
+                        batch["doc_id"].slice(low, len(texts)),
+                        pa.array(node, mask=sizes == 0),
+                        pa.array(sizes),
+                    ],
+                    ["key", "doc_id", "node", "n_shingles"],
                 )
 
-    slim = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return slim.mapInArrow(run, "doc_id bigint, node bigint, n_shingles bigint")
+    return keyed_texts(docs).mapInArrow(run, "key bigint, doc_id bigint, node bigint, n_shingles bigint")
 
 
 def shared_signatures(docs: DataFrame, like: Similarity) -> DataFrame:
@@ -200,6 +214,7 @@ def shared_signatures(docs: DataFrame, like: Similarity) -> DataFrame:
                     )
 
     def meet(table: pa.Table) -> pa.Table:
+        free_unused()
         kind = table["kind"].to_numpy()
         known, probes = table.filter(pa.array(kind == 1)), table.filter(pa.array(kind == 0))
         s, n = binary_values(probes["signatures"], np.uint64), binary_values(probes["nodes"], np.int64)
@@ -305,6 +320,7 @@ def near_pairs_in_blocks(members: DataFrame, sets: DataFrame, like: Similarity)
     """
 
     def meet(table: pa.Table) -> pa.Table:
+        free_unused()
         table = table.combine_chunks()
         node, component, block, n = (table[c].to_numpy() for c in ("node", "component", "block", "n"))
         profile = binary_values(table["profile"], np.uint8).reshape(-1, PROFILE)
@@ -336,6 +352,7 @@ def compare(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep[i] = 100 * common >= like.percent * (len(x) + len(y) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
+            free_unused()
 
     pairs = stored(finely_near_pairs(pairs, sets, like), "finely-near-pairs")
     sets = only_listed(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
@@ -375,7 +392,7 @@ def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
 def node_sets(docs: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
     """Size, profiles and shingles of some nodes, each taken from one document.
 
-    ``nodes`` has node and doc_id.
+    ``nodes`` has node and the key of that document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -390,12 +407,12 @@ def node_sets(docs: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
                 columns = [node, pa.array(sizes), packed(profile, np.arange(len(texts) + 1) * PROFILE), pa.array(fine, pa.binary())]
                 columns.append(_set_bytes(code, sizes))
                 out = pa.RecordBatch.from_arrays(columns, ["node", "n", "profile", "fine", "shingles"])
-                # Another text may carry the same doc_id.
+                # Another text may have the same key by chance.
                 yield out.filter(pa.compute.equal(node, batch["wanted"].slice(low, len(texts))))
 
-    wanted = stored(nodes.select("doc_id", F.col("node").alias("wanted")), "wanted-documents")
-    texts = only_listed(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted, "doc_id")
-    texts = texts.join(wanted, "doc_id").select("wanted", "text")
+    wanted = stored(nodes.select("key", F.col("node").alias("wanted")), "wanted-documents")
+    texts = only_listed(keyed_texts(docs).select("key", "text"), wanted, "key")
+    texts = texts.join(wanted, "key").select("wanted", "text")
     return texts.mapInArrow(run, "node bigint, n bigint, profile binary, fine binary, shingles binary").dropDuplicates(["node"])
 
 
@@ -477,44 +494,53 @@ def similar_links(members: DataFrame, sets: DataFrame, like: Similarity) -> Data
     return components(stored(links.union(more), "similar-pairs"))
 
 
-def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+def named_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """key, doc_id, n_shingles, component and component_id of every document.
 
-    Documents are linked when the Jaccard similarity of their sets of lower-cased word
-    shingles is at least ``percent``; ``component_id`` is the smallest doc_id reachable
-    by links.  A text with fewer words than a shingle has one shingle of all its words;
-    a null text or one without words is linked with nothing; repeated rows give a row
-    each; a null doc_id never names a group that has another.
+    ``component`` is the group's own mark, null where a text has no words.
     """
     spark = docs.sparkSession
     on_workers(spark)
     like = Similarity(shingle_words, percent)
     each = stored(document_sets(docs, like), "shingle-sets")
     members = stored(one_signature_each(stored(shared_signatures(docs, like), "all-signatures")), "shared-signatures")
-    smallest = each.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    smallest = each.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"))
     wanted = members.select("node").distinct().join(smallest, "node")
     sets = stored(node_sets(docs, wanted, like), "candidate-sets")
     labels = similar_links(members, sets, like)
     group = smallest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = group.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = group.join(names, "component").select("node", "component_id")
+    named = group.join(names, "component").select("node", "component", "component_id")
     return each.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "key", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    Documents are linked when the Jaccard similarity of their sets of lower-cased word
+    shingles is at least ``percent``; ``component_id`` is the smallest doc_id reachable
+    by links.  A text with fewer words than a shingle has one shingle of all its words;
+    a null text or one without words is linked with nothing; repeated rows give a row
+    each; a null doc_id links like others but never names a group that has another.
+    """
+    return named_rows(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the document of the smallest doc_id of each near-duplicate group.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id stay as they are.
+    Only rows of the same group replace each other, whatever their doc_id.  Of rows that
+    repeat both doc_id and text one stays; rows without a doc_id stay as they are.
     """
-    columns, order = docs.columns, free_name(docs.columns, "_order")
-    groups = duplicate_groups(docs, shingle_words, percent)
-    # A doc_id given to several texts stays if any of them leads its group.
-    leaders = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.filter(F.col("doc_id").isNotNull()).join(leaders, "doc_id", "left_semi")
-    one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    named = named.withColumn(order, F.row_number().over(one)).filter(F.col(order) == 1)
+    columns, key, order = docs.columns, free_name(docs.columns, "_key"), free_name(docs.columns, "_order")
+    rows = stored(named_rows(docs, shingle_words, percent).filter("doc_id is not null"), "duplicate-groups")
+    leaders = rows.filter("component is not null and doc_id = component_id").groupBy("component").agg(F.min("key").alias(key))
+    alone = rows.filter("component is null").select(F.col("key").alias(key)).distinct()
+    named = docs.filter(F.col("doc_id").isNotNull()).withColumn(key, row_key())
+    named = named.join(leaders.select(key).union(alone), key, "left_semi")
+    named = named.withColumn(order, F.row_number().over(Window.partitionBy(key).orderBy(key))).filter(F.col(order) == 1)
     return named.select(*columns).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 

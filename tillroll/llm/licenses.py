@@ -9,6 +9,7 @@ score are compared, so shortened and padded notices are found too.  One running
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,9 +182,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                 ]
                 taken: dict[int, list[tuple[int, int]]] = {}
                 for row, first, last, dice, name in sorted(found, key=lambda x: (x[0], -x[3], x[1] - x[2], x[1])):
-                    if any(first < b and a < last for a, b in taken.get(row, [])):
+                    # Taken runs don't overlap, so only the neighbours in their order can meet this one.
+                    runs = taken.setdefault(row, [])
+                    at = bisect_left(runs, (first, last))
+                    if (at and runs[at - 1][1] > first) or (at < len(runs) and runs[at][0] < last):
                         continue
-                    taken.setdefault(row, []).append((first, last))
+                    runs.insert(at, (first, last))
                     count[low + row] += 1
                     if best[low + row] is None:
                         best[low + row], score[low + row] = name, dice

@@ -4,7 +4,8 @@ Documents are cut into pieces no longer than a sequence.  A histogram of the pie
 lengths, at most one entry per length, is packed on its own: longest lengths first,
 each into the shortest sequences it fits in.  The result says how often each pattern
 of lengths is used; pieces then find their place by their rank among the pieces of
-the same length.
+the same length.  Documents in training order are packed span by span, so that early
+documents lie in early sequences.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.common import documents, on_workers, stored, sums_before
 from tillroll.llm.textwords import text_slices, words_of
@@ -26,8 +28,12 @@ from tillroll.llm.wordstore import Ragged, WordStore
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+#: Equal spans of the training whose documents share sequences, where they come in order.
+SPANS = 16
 
-PIECES = "doc_id bigint, start bigint, length int, ids_crc32 bigint, doc_tokens bigint"
+PIECES = "start bigint, length int, ids_crc32 bigint, doc_tokens bigint"
+#: Where a row lies: its file, the part of the file, and its number there.
+PLACE = ["file", "block", "partition", "row"]
 
 
 class WordTokenizer:
@@ -65,7 +71,10 @@ def word_tokenizer(vocabulary: str) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Pieces of every document: doc_id, start, length, checksum of its ids, ids of the document."""
+    """Pieces of every document: start, length, checksum of its ids, ids of the document.
+
+    Each piece has its document's columns but for ``text``.
+    """
     spark = docs.sparkSession
     on_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -83,18 +92,54 @@ def token_pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 length = np.minimum(tokens[doc] - start, SEQUENCE_TOKENS)
                 begin = bounds[doc] + start
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin, begin + length)]
+                rows = pa.array(doc + low)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].take(pa.array(doc + low)),
+                        *[batch[c].take(rows) for c in others.names],
                         pa.array(start, pa.int64()),
                         pa.array(length, pa.int32()),
                         pa.array(sums, pa.int64()),
                         pa.array(tokens[doc], pa.int64()),
                     ],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                    [*others.names, "start", "length", "ids_crc32", "doc_tokens"],
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES)
+    others = docs.drop("text").schema
+    return docs.mapInArrow(run, StructType(others.fields + StructType.fromDDL(PIECES).fields))
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns ``PLACE``; to be called where a table is read."""
+    return docs.withColumns(
+        {
+            "file": F.substring_index(F.input_file_name(), "/", -1),
+            "block": F.input_file_block_start(),
+            "partition": F.spark_partition_id(),
+            "row": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def in_spans(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``span``, the part of the training that they fall in, instead of ``PLACE``.
+
+    Tokens are summed up within each part of a file; only the totals of the parts are
+    ordered as a whole.
+    """
+    parts = PLACE[:3]
+    totals = pieces.groupBy(*parts).agg(F.sum("length").alias("_tokens"))
+    before = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *parts, F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_offset"), F.sum("_tokens").over(Window.partitionBy()).alias("_all")
+    )
+    within = Window.partitionBy(*parts).orderBy("row", "start").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("_offset") + F.coalesce(F.col("_before"), F.lit(0))
+    return (
+        pieces.withColumn("_before", F.sum("length").over(within))
+        .join(offsets, parts)
+        .withColumn("span", F.floor(at * SPANS / F.col("_all")).cast("int"))
+        .drop(*PLACE, "_before", "_offset", "_all")
+    )
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
@@ -133,37 +178,47 @@ def packing_patterns(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS)
 def packed_sequences(pieces: DataFrame) -> DataFrame:
     """``pieces`` with the sequence of each and its offset in it.
 
-    ``pieces`` must be a stored table, as it is read twice.  Pieces of equal length
-    are ranked; each place in a pattern takes a range of ranks.
+    ``pieces`` must be a stored table, as it is read twice.  Those of each ``span`` are
+    packed on their own, in order of the spans.  Pieces of equal length are ranked; each
+    place in a pattern takes a range of ranks.
     """
     spark = pieces.sparkSession
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    places, taken, sequences = [], dict.fromkeys(histogram, 0), 0
-    for pattern, count in packing_patterns(histogram):
-        offset = 0
-        for length in pattern:
-            places.append((length, taken[length], taken[length] + count, sequences - taken[length], offset))
-            taken[length] += count
-            offset += length
-        sequences += count
-    table = spark.createDataFrame(places, "length int, low bigint, high bigint, shift bigint, offset bigint")
-    ranked = sums_before(pieces, ["length"], F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(1), "_rank", parts=256)
+    histograms: dict[int, dict[int, int]] = {}
+    for r in pieces.groupBy("span", "length").agg(F.count(F.lit(1)).alias("n")).collect():
+        histograms.setdefault(r["span"], {})[r["length"]] = r["n"]
+    places, sequences = [], 0
+    for span, histogram in sorted(histograms.items()):
+        taken = dict.fromkeys(histogram, 0)
+        for pattern, count in packing_patterns(histogram):
+            offset = 0
+            for length in pattern:
+                places.append((span, length, taken[length], taken[length] + count, sequences - taken[length], offset))
+                taken[length] += count
+                offset += length
+            sequences += count
+    table = spark.createDataFrame(places, "_span int, _length int, low bigint, high bigint, shift bigint, offset bigint")
+    order = F.xxhash64("doc_id", "start", "ids_crc32")
+    ranked = sums_before(pieces, ["span", "length"], order, F.lit(1), "_rank", parts=256)
     inside = (F.col("_rank") >= F.col("low")) & (F.col("_rank") < F.col("high"))
-    # At most a few places for each length up to SEQUENCE_TOKENS, whatever the input.
+    same = (F.col("span") == F.col("_span")) & (F.col("length") == F.col("_length"))
+    # At most a few places for each span and length up to SEQUENCE_TOKENS, whatever the input.
     return (
-        ranked.join(F.broadcast(table.withColumnRenamed("length", "_length")), (F.col("length") == F.col("_length")) & inside)
+        ranked.join(F.broadcast(table), same & inside)
         .withColumn("sequence_id", F.col("_rank") + F.col("shift"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select(*[c for c in pieces.columns if c != "span"], "sequence_id", "offset")
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, in_order: bool = False) -> DataFrame:
     """One row per piece of every document with its place in the packed sequences.
 
     A null or empty text is a lone end token; repeated rows are packed each; texts
-    of any length are cut into pieces; no documents give no rows.
+    of any length are cut into pieces; no documents give no rows.  ``in_order`` says that
+    ``docs`` is a table stored in training order, which the sequences then follow.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file), "token-pieces")
+    slim = docs.select(F.col("doc_id").cast("bigint"), "text")
+    pieces = stored(token_pieces(placed(slim) if in_order else slim, tokenizer_file), "token-pieces")
+    pieces = stored(in_spans(pieces), "token-spans") if in_order else pieces.withColumn("span", F.lit(0))
     return packed_sequences(pieces).withColumn("length", F.col("length").cast("bigint"))
 
 

@@ -25,6 +25,7 @@ from tillroll.llm.common import bucket_count, documents, on_workers
 from tillroll.llm.textwords import (
     binary_values,
     first_of_runs,
+    free_unused,
     mix,
     packed,
     range_code,
@@ -145,6 +146,7 @@ def repeated_places(docs: DataFrame, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, ["part", "ids", "places", "codes"])
 
     def subtree(table: pa.Table) -> pa.Table:
+        free_unused()
         settled = pa.compute.is_null(table["codes"])
         done, table = table.filter(settled), table.filter(pa.compute.invert(settled))
         ids, places = binary_values(table["ids"], np.int64), binary_values(table["places"], np.uint64)

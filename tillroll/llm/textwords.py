@@ -8,6 +8,7 @@ the bytes of a batch, with no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,17 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+#: The C library's call that returns freed memory to the system, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def free_unused() -> None:
+    """Return memory that earlier rows took; a worker lives on after its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -88,8 +100,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         high = max(low + 1, int(np.searchsorted(ends, ends[low] + most, side="right")) - 1)
         yield low, Texts(whole[ends[low] : ends[high]], ends[low : high + 1] - ends[low])
         low = high
-    # A worker lives on after its task; what this batch took would stay with it.
-    pa.default_memory_pool().release_unused()
+    free_unused()
 
 
 def running_code(texts: Texts, lower: bool = False) -> np.ndarray:
