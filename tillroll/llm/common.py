@@ -11,6 +11,10 @@ from tillroll.sources.tables import fresh_folder, read_table
 #: Spark's pattern of one word: anything but space and the controls 0x09-0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Spark's own limit, and the one for texts.
+SPARKS_BATCH_BYTES, BATCH_BYTES = "67108864b", "8m"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -28,8 +32,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def on_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package."""
+    """Let Python workers import this package, and send them texts in batches of bounded size.
+
+    Spark holds a batch twice, in the executor and in the worker.  The session keeps the
+    setting, as plans run later; a limit that the session has chosen itself stays.
+    """
     ship_package(spark)
+    if spark.conf.get(BATCH_SETTING) == SPARKS_BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def bucket_count(spark: SparkSession, per_partition: int = 2) -> int:
