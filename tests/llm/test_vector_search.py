@@ -32,6 +32,21 @@ def test_against_all_products(spark, monkeypatch, block_rows):
     assert sorted(tuple(r) for r in got) == expected(rows)
 
 
+def test_groups_meet_in_separate_tasks(spark, monkeypatch):
+    """Large tables keep their shuffle partitions apart; no block may miss its queries then."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    rng = random.Random(15)
+    rows = [(i, [rng.randint(-64, 64) / 64 for _ in range(8)]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tuple(r) for r in got) == expected(rows)
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest_vectors(none, none).count() == 0

@@ -178,7 +178,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     groups = -(-queries.count() // BLOCK_QUERIES) or 1
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own)
+        # Both sides need keys of one type: a bigint and an int of equal value hash to different tasks.
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own)
         return df.select("*", part, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     pairs = dealt(queries, "group", groups, "block", blocks).groupBy("group", "block")
