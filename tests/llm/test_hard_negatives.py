@@ -41,6 +41,19 @@ def test_same_as_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, anchors)
 
 
+def test_groups_meet_in_separate_tasks(spark):
+    """Large tables keep their shuffle partitions apart; no block may miss its anchors then."""
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0.1, 0.125) for _ in range(12)], i % 4, "x") for i in range(400)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = hn.hard_negatives(table, table.filter("vec_id % 20 = 0")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, got)) == brute_force(rows, set(range(0, 400, 20)))
+
+
 def test_repeated_anchors_and_empty_tables(spark):
     rows = [(1, [0.5, 0.5], 0, ""), (1, [0.5, 0.5], 0, ""), (2, [0.5, 0.4], 0, ""), (3, [0.2, 0.3], 1, "")]
     table = spark.createDataFrame(rows, SCHEMA)
