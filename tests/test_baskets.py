@@ -23,6 +23,24 @@ def test_parts_of_large_baskets_give_every_pair_once(spark):
         assert got == want
 
 
+def test_pairs_are_counted_by_number(spark, monkeypatch):
+    """Codes, which may be long, don't travel with each pair; the result names them in order."""
+    rows = [(f"i{i}", code) for i in range(6) for code in ("é", "Z", "a" * 50, "rare") if code != "rare" or i < 2]
+    counted = []
+
+    def noted(items, *args):
+        counted.append(dict(items.dtypes)["StockCode"])
+        return shared(items, *args)
+
+    shared = baskets.shared_baskets
+    monkeypatch.setattr(baskets, "shared_baskets", noted)
+    got = baskets.product_affinities(spark.createDataFrame(rows, "Invoice string, StockCode string")).collect()
+    assert counted == ["int"]
+    assert {(r.product_a, r.product_b, r.baskets, r.lift) for r in got} == {
+        ("Z", "a" * 50, 6, 1.0), ("Z", "é", 6, 1.0), ("a" * 50, "é", 6, 1.0)
+    }
+
+
 def test_returns_undo_the_latest_sales(spark):
     rng = random.Random(2)
     start, rows, want = datetime(2023, 1, 1), [], {}
