@@ -42,6 +42,9 @@ ANCHOR_WORDS = 3
 #: Bytes kept of each suffix's fingerprint; its part adds to what they tell apart.
 CODE_BYTES = 7
 
+#: Texts are cut in slices of about this many bytes, as whole groups of them are in memory.
+CUT_BYTES = 1 << 18
+
 _NO_ID = np.iinfo(np.int64).max
 #: A place holds a start word, 12 bits of the text's fingerprint, and a number of suffixes.
 _TAG_BITS, _RUN_BITS = 12, 4
@@ -188,7 +191,7 @@ def without_places(column: pa.Array, doc_ids: np.ndarray, ids: np.ndarray, place
     start = (places >> np.uint64(_TAG_BITS + _RUN_BITS)).astype(np.int64)
     size = (places & np.uint64(_LONGEST_RUN)).astype(np.int64)
     kept, n_words, n_removed = [pa.array([], pa.string())], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for low, texts in text_slices(column):
+    for low, texts in text_slices(column, CUT_BYTES):
         sums = running_code(texts)
         words = words_of(texts, sums=sums)
         own = doc_ids[low : low + len(texts)]
@@ -237,6 +240,7 @@ def remove_repeats(docs: DataFrame, n_words: str | None = None, n_removed: str |
     )
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        free_unused()
         texts = texts.select([f"c{i}" for i in range(len(names))]).combine_chunks()
         ids, places = binary_values(repeats["ids"], np.int64), binary_values(repeats["places"], np.uint64)
         if not texts.num_rows:
