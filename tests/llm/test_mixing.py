@@ -81,7 +81,22 @@ def test_mixed_documents(spark):
     assert copies == planned
 
 
+def test_places_follow_the_training_order(spark):
+    """Every copy has a place of its own, and earlier times come first."""
+    rows, docs = make_docs(spark)
+    got = mixing.places_in_mix(docs).collect()
+    assert len(got) == len(rows)
+    planned = sorted((str(r.doc_id), r.size, r.taken, r.position or -1) for r in mixing.mix_plan(docs).collect())
+    assert sorted((str(r.doc_id), r.size, r.taken, r.position or -1) for r in got) == planned
+    held = sorted((r for r in got if r.taken), key=lambda r: r.place)
+    assert all(r.place is None for r in got if not r.taken)
+    assert len({r.place for r in held}) == len(held)
+    assert 1 == held[0].place and held[-1].place <= sum(r.taken // r.size for r in held)
+    assert [r.position for r in held] == sorted(r.position for r in held)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_plan(none).count() == 0
     assert mixing.mixed(none).count() == 0
+    assert mixing.places_in_mix(none).count() == 0

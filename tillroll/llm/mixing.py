@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import global_row_number
 from tillroll.llm.common import WORD, documents, stored, sums_before, whole_row
 
 #: A source is repeated at most this often.
@@ -96,21 +97,47 @@ def mix_plan(docs: DataFrame) -> DataFrame:
         .withColumn("taken", F.col("copies") * F.col("size"))
         .withColumn("_share", F.try_divide(middle, F.col("target")))
         .withColumn("position", F.when(F.col("copies") > 0, step_of(F.least("_share", F.lit(1.0)), F.col("tilt"))))
-        .drop("has_source", "name", "_hash", "_before")
+        .drop("has_source", "name", "_hash")
     )
 
 
+def training_copies(plan: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of one row for each copy that the mix takes, with ``_copy`` and ``_step``.
+
+    ``_step`` is the training time at which the copy's words are wanted.
+    """
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_copy")
+    taken = plan.filter(F.col("copies") > 0).withColumns({"_of": F.col("source_size") / F.col("target"), "_tilt": F.col("tilt")})
+    taken = taken.select(*columns, "_share", "_of", "_tilt", copy)
+    share = F.least(F.col("_share") + F.col("_copy") * F.col("_of"), F.lit(1.0))
+    return taken.withColumn("_step", step_of(share, F.col("_tilt"))).drop("_share", "_of", "_tilt")
+
+
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix in training order, repeated as often as it takes them."""
     plan = mix_plan(docs.select(whole_row(docs).alias("_row"), "doc_id", "text", "source"))
-    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_copy")
-    taken = plan.filter(F.col("copies") > 0).select("_row", "_share", "target", "source_size", "tilt", copy)
-    share = F.col("_share") + F.col("_copy") * F.col("source_size") / F.col("target")
-    ordered = taken.withColumn("_step", step_of(F.least(share, F.lit(1.0)), F.col("tilt")))
-    return ordered.repartitionByRange("_step").sortWithinPartitions("_step").select("_row.*")
+    copies = training_copies(plan, "_row")
+    return copies.repartitionByRange("_step").sortWithinPartitions("_step").select("_row.*")
+
+
+def places_in_mix(docs: DataFrame) -> DataFrame:
+    """What the ordered mix holds of every document.
+
+    The copies are put in training order and numbered from 1.  ``taken`` adds up the
+    words of a document's copies, ``place`` is the number of the first (null if none).
+    """
+    given = ["doc_id", "source", "size", "source_size", "target", "position", "_before"]
+    plan = stored(mix_plan(docs).select(*given, "copies", "_share", "tilt"), "mix-plan")
+    # No two documents with words begin at the same word of their source.
+    ordered = global_row_number(training_copies(plan, *given), ["_step", "source", "_before", "_copy"], "_place")
+    held = ordered.groupBy(*given).agg(F.sum("size").alias("taken"), F.min("_place").alias("place"))
+    left_out = plan.filter(F.col("copies") == 0).select(
+        *given, F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast("bigint").alias("place")
+    )
+    return held.unionByName(left_out).drop("_before")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, target and words taken of every document, with its place in training."""
     docs = documents(spark, data_dir).select("doc_id", "text", "source")
-    return mix_plan(docs).select("doc_id", "size", "source_size", "target", "taken", "position")
+    return places_in_mix(docs).select("doc_id", "size", "source_size", "target", "taken", "position", "place")
