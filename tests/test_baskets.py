@@ -5,6 +5,9 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+
 from tillroll.operators import baskets, ledger
 
 
@@ -41,6 +44,57 @@ def test_pairs_are_counted_by_number(spark, monkeypatch):
     }
 
 
+def test_suggestions_equal_all_pairs_compared(spark):
+    """Also for a customer with nearly every product, and with products in several parts."""
+    rng = random.Random(3)
+    products = [f"p{i}" for i in range(60)]
+    lines = [(f"i{i}", f"c{i % 25}", p) for i in range(300) for p in rng.sample(products[: 20 + i % 41], rng.choice([2, 6, 12]))]
+    lines += [("all", "c0", p) for p in products[:-3]]
+    clean = spark.createDataFrame(lines, "Invoice string, CustomerID string, StockCode string")
+    pairs = baskets.product_affinities(clean).localCheckpoint()
+    had, share = defaultdict(set), defaultdict(dict)
+    for _, customer, product in lines:
+        had[customer].add(product)
+    for r in pairs.collect():
+        every, n_a, n_b = (round(r.baskets / x) for x in (r.support, r.confidence_ab, r.confidence_ba))
+        if r.baskets * every > n_a * n_b:
+            share[r.product_a][r.product_b], share[r.product_b][r.product_a] = r.confidence_ab, r.confidence_ba
+    want = set()
+    for customer, own in had.items():
+        best = {}
+        for why in own:
+            for other, s in share[why].items():
+                if other not in own:
+                    best[other] = min(best.get(other, (0, "")), (-s, why))
+        first = sorted((s, other, why) for other, (s, why) in best.items())[:10]
+        want |= {(customer, i + 1, other, why, -s) for i, (s, other, why) in enumerate(first)}
+    for group_rows in (50, 10**6):
+        assert set(map(tuple, baskets.product_recommendations(clean, pairs, group_rows=group_rows).collect())) == want
+
+
+def test_few_partners_are_read_for_the_best_suggestions():
+    """The partners come best first, so a long list isn't read to its end."""
+    n = 5000
+
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            Counted.read += np.size(at)
+            return np.asarray(self)[at]
+
+    lists = pa.table({
+        "because_of": pa.array([0, 1], pa.int32()),
+        "others": pa.array([range(2, n), range(2, n)], pa.list_(pa.int32())),
+        "shares": [np.linspace(0.9, 0.1, n - 2), np.linspace(0.8, 0.1, n - 2)],
+    })
+    partners = baskets.Partners(lists, n)
+    partners.other = partners.other.view(Counted)
+    other, share, why = baskets.best_suggestions(np.array([0, 1, 2]), partners, np.zeros(n, bool), 10)
+    assert other.tolist() == list(range(3, 13)) and set(why) == {0} and share[0] < 0.9
+    assert Counted.read < 200
+
+
 def test_returns_undo_the_latest_sales(spark):
     rng = random.Random(2)
     start, rows, want = datetime(2023, 1, 1), [], {}
