@@ -40,6 +40,16 @@ def test_stratified_split_quotas(spark):
     assert sorted(split.collect()) == sorted(again.collect())
 
 
+def test_training_partitions_read_stored_rows(spark):
+    """Few partitions must not repeat the sorts and joins of all those they take in."""
+    rows = spark.range(400).select(F.col("id").alias("CustomerID"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    train = churn._training_rows(churn.stratified_split(rows), "balanced")
+    plan = train._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert train.rdd.getNumPartitions() == 1 and train.count() == 320
+    train.unpersist()
+
+
 def test_roc_auc_ties_count_half(spark):
     rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1)]
     df = spark.createDataFrame(rows, "Churned int, ChurnProb double")

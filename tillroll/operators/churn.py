@@ -135,7 +135,8 @@ def training_partitions(rows: int, current: int, rows_per_partition: int = 200_0
 
 
 def _training_rows(data: DataFrame, scheme: str) -> DataFrame:
-    train = _weighted(data.filter(F.col("split") == "train"), scheme)
+    # Fewer partitions read stored rows: otherwise each would also sort and join for all those it takes in.
+    train = cut_lineage(_weighted(data.filter(F.col("split") == "train"), scheme))
     n = train.count()
     return train.coalesce(training_partitions(n, train.rdd.getNumPartitions())).persist()
 
