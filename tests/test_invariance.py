@@ -16,6 +16,16 @@ def test_rfm_table_ignores_partitioning(spark, data_root):
     assert sorted(a) == sorted(b)
 
 
+def test_audit_deals_many_lines_into_more_parts(spark, data_root):
+    """A task of the audit holds no more lines when there are more, and they are shuffled once."""
+    raw = jobs.raw_lines(spark, os.path.join(data_root, "sf0.001"))
+    parts = -(-raw.count() // 100)
+    dealt = cleaning.cleaning_audit(raw, lines_per_task=100)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1 and f", {parts}), REPARTITION_BY_NUM" in plan
+    assert sorted(dealt.collect()) == sorted(cleaning.cleaning_audit(raw).collect())
+
+
 def test_empty_and_single_line_inputs(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     raw = jobs.ingest_workbooks(spark, path)

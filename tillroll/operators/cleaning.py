@@ -45,6 +45,9 @@ RULES = [
     (7, "drop_remaining_nulls"),
 ]
 
+#: Lines that one task of the audit compares.
+LINES_PER_TASK = 500_000
+
 
 def has_customer(c: str | Column = "CustomerID") -> Column:
     cid = F.col(c) if isinstance(c, str) else c
@@ -159,7 +162,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return add_derived_columns(distinct).select(*CLEAN_COLUMNS)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def cleaning_audit(raw: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Rows removed and left after each cleaning rule, in order.
 
     One pass: each row is tagged with the first row-wise rule it fails, and the
@@ -177,6 +180,10 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             F.when(~valid_quantity_price(), 4).when(null_safe_in("StockCode", TEST_STOCK_CODES), 5),
         ),
     )
+    parts = -(-raw.count() // lines_per_task)
+    if parts > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Not by Price: grouping changes -0.0 to 0.0 first, so the lines would be shuffled again.
+        tagged = tagged.select(*BUSINESS_COLUMNS, "_fail").repartition(parts, *[c for c in BUSINESS_COLUMNS if c != "Price"])
     per_line = tagged.groupBy(*BUSINESS_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col("_fail") == k).alias(f"_r{k}") for k in (1, 2, 4, 5)],
