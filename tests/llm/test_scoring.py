@@ -1,7 +1,9 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +91,26 @@ def test_nothing_to_learn_from(spark):
     (row,) = scoring.score_documents(spark.createDataFrame([(2, "a b", "en", "x")], SCHEMA), held_out()).collect()
     assert (row.train_tokens, row.n_tokens, row.n_known) == (0, 3, 0)
     assert row.base_score == pytest.approx(0.0)
+
+
+def test_counting_takes_little_more_memory_than_the_codes():
+    codes = np.random.default_rng(5).integers(0, 1 << 20, 1 << 20).astype(np.uint64)
+    held = scoring.HeldCodes(0, 24)
+    tracemalloc.start()
+    for part in np.split(codes, 8):
+        held.add(part)
+    for _ in held.counts():
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * codes.nbytes
+    got = Counter()
+    for part in np.split(codes, 8):
+        held.add(part)
+    for batch in held.counts():
+        for row in batch.to_pylist():
+            c = np.frombuffer(row["codes"], np.uint64)
+            assert (c % 24 == row["bucket"]).all()
+            n = np.frombuffer(row["counts"], np.uint32) if row["kind"] == 0 else np.ones(len(c), int)
+            got.update(dict(zip(c.tolist(), n.tolist())))
+    assert got == Counter(codes.tolist())

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import bucket_count, documents, on_workers, stored
-from tillroll.llm.textwords import binary_values, first_of_runs, mix, packed, text_slices, words_of
+from tillroll.llm.textwords import binary_values, first_of_runs, free_unused, mix, packed, text_slices, words_of
 
 #: Size of the whole filter: 32 MB.
 FILTER_BITS = 1 << 28
@@ -34,6 +34,8 @@ HASHES = 3
 FREQUENT_WORDS = 1 << 18
 #: Tokens counted together before their n-grams are sent on.
 COUNTED_TOGETHER = 4_000_000
+#: Parts of these that are sorted and packed one after the other.
+SHARES = 16
 #: Weight of the single-word model, in words, against what followed the word before.
 PRIOR_WORDS = 200.0
 
@@ -201,6 +203,48 @@ class WordModel:
         return self.look_up(code, exact).score
 
 
+class HeldCodes:
+    """Codes that wait to be counted together, dealt into shares by their bucket.
+
+    Sorting and packing take several times the memory of the codes, so one share is
+    counted and given away at a time.
+    """
+
+    def __init__(self, kind: int, buckets: int):
+        self.kind, self.buckets = kind, buckets
+        self.shares: list[list[np.ndarray]] = [[] for _ in range(min(SHARES, buckets))]
+
+    def add(self, codes: np.ndarray) -> None:
+        share = codes % np.uint64(self.buckets) % np.uint64(len(self.shares))
+        for i, held in enumerate(self.shares):
+            held.append(codes[share == i])
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """The distinct codes of each bucket with their counts; none are held afterwards."""
+        for share, held in enumerate(self.shares):
+            if not held:
+                continue
+            codes, counts = counted(np.concatenate(held))
+            held.clear()
+            own = np.arange(share, self.buckets, len(self.shares), dtype=np.int32)
+            # Most n-grams occur once; these travel without a count.
+            for once in (True, False):
+                some = (counts == 1) == once
+                c, n = codes[some], counts[some].astype(np.uint32)
+                bucket = (c % np.uint64(self.buckets)).astype(np.int32)
+                by = np.argsort(bucket, kind="stable")
+                edges = np.append(np.searchsorted(bucket[by], own), len(c))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(own),
+                        pa.array(np.full(len(own), self.kind + 2 * once, np.int32)),
+                        packed(c[by], edges),
+                        packed(n[:0], np.zeros(len(own) + 1)) if once else packed(n[by], edges),
+                    ],
+                    ["bucket", "kind", "codes", "counts"],
+                )
+
+
 def learn(texts: DataFrame) -> WordModel:
     """Count the words and word pairs of all rows of ``text``."""
     spark = texts.sparkSession
@@ -208,43 +252,25 @@ def learn(texts: DataFrame) -> WordModel:
     buckets = bucket_count(spark)
     width = CountFilter.segment_bytes(buckets)
 
-    def sent(kind: int, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        codes, counts = counted(np.concatenate(held))
-        held.clear()
-        # Most n-grams occur once; these travel without a count.
-        for own in (counts == 1, counts > 1):
-            c, n = codes[own], counts[own].astype(np.uint32)
-            bucket = (c % np.uint64(buckets)).astype(np.int64)
-            by = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[by], np.arange(buckets + 1))
-            once = not len(n) or n[0] == 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(buckets, dtype=np.int32)),
-                    pa.array(np.full(buckets, kind + 2 * once, np.int32)),
-                    packed(c[by], edges),
-                    packed(n[by][:0], np.zeros(buckets + 1)) if once else packed(n[by], edges),
-                ],
-                ["bucket", "kind", "codes", "counts"],
-            )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, held = [], [], 0
+        words, pairs = HeldCodes(0, buckets), HeldCodes(1, buckets)
+        held = 0
         for batch in batches:
             for _, part in text_slices(batch["text"]):
                 code, _ = tokens_of(part)
-                words.append(code)
-                pairs.append(pair_codes(code))
+                words.add(code)
+                pairs.add(pair_codes(code))
                 held += len(code)
                 if held >= COUNTED_TOGETHER:
-                    yield from sent(0, words)
-                    yield from sent(1, pairs)
+                    yield from words.counts()
+                    yield from pairs.counts()
                     held = 0
-        if held:
-            yield from sent(0, words)
-            yield from sent(1, pairs)
+        yield from words.counts()
+        yield from pairs.counts()
+        free_unused()
 
     def total(table: pa.Table) -> pa.Table:
+        free_unused()
         kind = table["kind"].to_numpy()
         sums = []
         for k in (0, 1):
@@ -368,6 +394,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([to, *asked, first, *nothing], names)
 
     def count_rare(table: pa.Table) -> pa.Table:
+        free_unused()
         has = {c: pa.compute.is_valid(table[c]) for c in ("row", "codes", "pairs")}
         asked = table.filter(has["codes"])
         asks = asks_of(asked)
